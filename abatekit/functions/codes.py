@@ -34,6 +34,13 @@ def efficiency_band(c) -> Column:
     return expr.otherwise(F.lit("E1"))
 
 
+def efficiency_band_sql(value: str) -> str:
+    """SQL text of ``efficiency_band`` for an expression given as SQL text."""
+    v = f"({value})"
+    whens = " ".join(f"WHEN abs({v}) <= {limit} THEN '{band}'" for limit, band in BAND_LIMITS)
+    return f"(CASE WHEN {v} IS NULL OR isnan({v}) THEN NULL {whens} ELSE 'E1' END)"
+
+
 def round_half_up(c, places: int) -> Column:
     """Round half away from zero at `places` decimals: sign(x)*floor(|x|*10^d + 0.5)/10^d."""
     c = _c(c)

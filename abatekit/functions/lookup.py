@@ -6,25 +6,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A lookup table larger than this is joined instead of inlined.
-MAX_INLINE_ENTRIES = 50_000
+MAX_INLINE_ENTRIES = 10_000
 
 
-def lookup_map(df: DataFrame, key: str, value: str, limit: int = MAX_INLINE_ENTRIES) -> Column:
-    """Map literal key -> smallest value for a bounded dimension table.
+def bounded_rows(df: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> list:
+    """Collect a dimension table whose size is checked first (at most ``limit`` rows).
 
-    The table is reduced on the executors first; its size is checked before the
-    (at most `limit`) entries are inlined into the plan as a constant map, so the
-    fact side needs no join or shuffle.  A larger table raises, and callers must
-    use a broadcast join instead.
+    Raises when the table is larger, so a caller never pulls an unbounded table
+    to the driver; such tables must be joined instead.
     """
-    reduced = (df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-               .groupBy(key).agg(F.min(value).alias(value)))
-    rows = reduced.limit(limit + 1).collect()
+    rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"lookup table on {key} exceeds {limit} entries; join it instead")
-    if not rows:
-        return F.create_map().cast(f"map<string,string>")
-    args = []
-    for r in sorted(rows, key=lambda r: r[0]):
-        args += [F.lit(r[0]), F.lit(r[1])]
-    return F.create_map(*args)
+        raise ValueError(f"dimension table exceeds {limit} rows; join it instead of inlining it")
+    return rows
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literal_map_sql(pairs: dict) -> str:
+    """SQL text of a constant ``map<string,string>`` (folded to one literal by Catalyst)."""
+    if not pairs:
+        return "CAST(map() AS map<string,string>)"
+    keys = ", ".join(_sql_text(k) for k in sorted(pairs))
+    values = ", ".join(_sql_text(pairs[k]) for k in sorted(pairs))
+    return f"map_from_arrays(array({keys}), array({values}))"
+
+
+def literal_map(pairs: dict) -> Column:
+    """A constant ``map<string,string>`` built from one SQL literal (one call, folded by Catalyst)."""
+    return F.expr(literal_map_sql(pairs))
+
+
+def smallest_by_key(rows: list, key: str, value: str) -> dict:
+    """key -> smallest value (by code point) over rows where both are set."""
+    out: dict = {}
+    for r in rows:
+        k, v = r[key], r[value]
+        if k is None or v is None:
+            continue
+        if k not in out or v < out[k]:
+            out[k] = v
+    return out
+
+
+def lookup_map(df: DataFrame, key: str, value: str, limit: int = MAX_INLINE_ENTRIES) -> Column:
+    """Map literal key -> smallest value for a bounded dimension table."""
+    return literal_map(smallest_by_key(bounded_rows(df.select(key, value), limit), key, value))

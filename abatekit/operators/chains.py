@@ -7,33 +7,60 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abatekit.functions.lookup import lookup_map
+from abatekit.functions.lookup import bounded_rows, literal_map_sql, smallest_by_key
+from abatekit.functions.text import quote_name
 
 
 @dataclass(frozen=True)
 class Crosswalk:
-    """Literal maps built once from the (bounded) method crosswalk table."""
-    old_to_new: Column
-    new_name: Column
-    old_name: Column
+    """The (bounded) method crosswalk inlined as three constant maps, kept as SQL text."""
+    old_to_new_sql: str
+    new_name_sql: str
+    old_name_sql: str
 
     @classmethod
     def of(cls, crosswalk: DataFrame) -> "Crosswalk":
-        # Several rows for one code resolve to the smallest target by code point.
+        """Read the crosswalk once (size-checked) and inline it as three constant maps.
+
+        Several rows for one code resolve to the smallest target by code point.
+        """
+        rows = bounded_rows(crosswalk.select("old_code", "new_code", "new_name", "old_name"))
         return cls(
-            old_to_new=lookup_map(crosswalk, "old_code", "new_code"),
-            new_name=lookup_map(crosswalk, "new_code", "new_name"),
-            old_name=lookup_map(crosswalk, "old_code", "old_name"),
+            old_to_new_sql=literal_map_sql(smallest_by_key(rows, "old_code", "new_code")),
+            new_name_sql=literal_map_sql(smallest_by_key(rows, "new_code", "new_name")),
+            old_name_sql=literal_map_sql(smallest_by_key(rows, "old_code", "old_name")),
         )
 
+    @property
+    def old_to_new(self) -> Column:
+        return F.expr(self.old_to_new_sql)
+
+    @property
+    def new_name(self) -> Column:
+        return F.expr(self.new_name_sql)
+
+    @property
+    def old_name(self) -> Column:
+        return F.expr(self.old_name_sql)
+
 
-def _c(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _sql(chain) -> str:
+    return quote_name(chain) if isinstance(chain, str) else chain
 
 
-def map_codes(chain, mapping: Column) -> Column:
+def map_codes_sql(chain: str, mapping_sql: str) -> str:
     """Map every code, dropping those without an entry; keeps order and repeats."""
-    return F.array_compact(F.transform(_c(chain), lambda code: F.try_element_at(mapping, code)))
+    return f"array_compact(transform({chain}, c -> try_element_at({mapping_sql}, c)))"
+
+
+def recode_old_chain_sql(chain: str, cw: Crosswalk) -> str:
+    return map_codes_sql(f"array_distinct({chain})", cw.old_to_new_sql)
+
+
+def recode_straggler_sql(chain: str, cw: Crosswalk) -> str:
+    m, first = cw.old_to_new_sql, f"try_element_at({chain}, 1)"
+    return (f"(CASE WHEN size({chain}) = 1 AND coalesce(map_contains_key({m}, {first}), false) "
+            f"THEN array(try_element_at({m}, {first})) ELSE {chain} END)")
 
 
 def recode_old_chain(chain, cw: Crosswalk) -> Column:
@@ -41,25 +68,22 @@ def recode_old_chain(chain, cw: Crosswalk) -> Column:
 
     Repeated *new* codes stay (two old codes can map to one new code).
     """
-    return map_codes(F.array_distinct(_c(chain)), cw.old_to_new)
+    return F.expr(recode_old_chain_sql(_sql(chain), cw))
 
 
 def recode_straggler(chain, cw: Crosswalk) -> Column:
     """New-era chain that is one retired old code becomes its new code; else unchanged."""
-    chain = _c(chain)
-    first = F.element_at(chain, 1)
-    lone_old = (F.size(chain) == 1) & F.coalesce(F.map_contains_key(cw.old_to_new, first), F.lit(False))
-    return F.when(lone_old, F.array(F.try_element_at(cw.old_to_new, first))).otherwise(chain)
+    return F.expr(recode_straggler_sql(_sql(chain), cw))
 
 
-def chain_names(chain, names: Column) -> Column:
+def chain_names(chain, names_sql: str) -> Column:
     """Names of the chain's codes in order, skipping codes without a name."""
-    return map_codes(chain, names)
+    return F.expr(map_codes_sql(_sql(chain), names_sql))
 
 
 def chain_text(chain) -> Column:
     """Chain rendered as text, codes joined by ' + ' (empty string for an empty chain)."""
-    return F.array_join(_c(chain), " + ")
+    return F.array_join(F.col(chain) if isinstance(chain, str) else chain, " + ")
 
 
 def chain_edges(units: DataFrame, chain: str = "old_chain") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abatekit.functions.codes import OLD_ERA_LAST_YEAR
-from abatekit.functions.text import blank_to_null
+from abatekit.functions.text import blank_to_null, blank_to_null_sql, quote_name
 
 STREAMS = 5
 METHOD_SLOTS = 8
@@ -30,38 +30,41 @@ def stream_method_columns(k: int) -> list[str]:
     return [f"s{k}_method_{m}" for m in range(1, METHOD_SLOTS + 1)]
 
 
+def compact_codes_sql(columns) -> str:
+    """SQL text: filled slots in slot order with gaps closed ('NA' and blanks are gaps)."""
+    return "array_compact(array(" + ", ".join(blank_to_null_sql(c) for c in columns) + "))"
+
+
 def compact_codes(columns) -> Column:
     """Filled slots in slot order with gaps closed; null text ('NA', blanks) is a gap."""
-    return F.array_compact(F.array(*[blank_to_null(c) for c in columns]))
+    return F.expr(compact_codes_sql(columns))
+
+
+def _stream_struct_sql(k: int) -> str:
+    codes = compact_codes_sql(stream_method_columns(k))
+    return (f"named_struct('stream', {k}, 'phase', {blank_to_null_sql(f's{k}_phase')}, "
+            f"'codes', {codes}, 'concentration', {blank_to_null_sql(f's{k}_concentration')}, "
+            f"'raw_efficiency', {quote_name(f's{k}_efficiency')}, "
+            f"'operating_data', {quote_name(f's{k}_operating_data')}, "
+            f"'raw_band', {blank_to_null_sql(f's{k}_band')})")
 
 
 def stream_records(waste_streams: DataFrame) -> DataFrame:
     """One row per filled stream (1-5) of each waste report, all fields as reported.
 
     A stream is filled when any of its fields is non-null after null text is
-    removed.  `methods` keeps repeats and unknown codes and is null when empty;
-    `raw_efficiency`/`raw_band` keep both era's fields for the era rules applied
-    by the callers; `method_cells` keeps the raw slot values for cell-level checks.
+    removed.  ``methods`` keeps repeats and unknown codes and is null when empty;
+    ``raw_efficiency``/``raw_band`` keep both eras' fields for the era rules
+    applied by the callers.  The five column groups become rows with one
+    generator, so the wide table is read once and never shuffled.
     """
-    structs = []
-    for k in range(1, STREAMS + 1):
-        cells = [blank_to_null(c) for c in stream_method_columns(k)]
-        structs.append(F.struct(
-            F.lit(k).alias("stream"),
-            blank_to_null(f"s{k}_phase").alias("phase"),
-            F.array_compact(F.array(*cells)).alias("codes"),
-            blank_to_null(f"s{k}_concentration").alias("concentration"),
-            F.col(f"s{k}_efficiency").alias("raw_efficiency"),
-            F.col(f"s{k}_operating_data").alias("operating_data"),
-            blank_to_null(f"s{k}_band").alias("raw_band"),
-        ))
-    long = waste_streams.select(*HEADER, F.inline(F.array(*structs)))
-    filled = (F.col("phase").isNotNull() | (F.size("codes") > 0)
-              | F.col("concentration").isNotNull() | F.col("raw_efficiency").isNotNull()
-              | F.col("operating_data").isNotNull() | F.col("raw_band").isNotNull())
-    return (long.where(filled)
-            .withColumn("methods", F.when(F.size("codes") > 0, F.col("codes")))
-            .drop("codes"))
+    structs = ", ".join(_stream_struct_sql(k) for k in range(1, STREAMS + 1))
+    long = waste_streams.selectExpr(*HEADER, f"inline(array({structs}))")
+    filled = ("phase IS NOT NULL OR size(codes) > 0 OR concentration IS NOT NULL "
+              "OR raw_efficiency IS NOT NULL OR operating_data IS NOT NULL OR raw_band IS NOT NULL")
+    cols = [c for c in long.columns if c != "codes"]
+    return long.where(filled).selectExpr(
+        *[quote_name(c) for c in cols], "CASE WHEN size(codes) > 0 THEN codes END AS methods")
 
 
 def stream_rows(waste_streams: DataFrame) -> DataFrame:
@@ -78,14 +81,12 @@ def stream_rows(waste_streams: DataFrame) -> DataFrame:
 
 def method_slot_rows(release_reports: DataFrame, extra: tuple = ()) -> DataFrame:
     """One row per filled energy-recovery (1-4) and recycling (1-7) slot of each report."""
-    slots = [F.struct(F.lit(ENERGY).alias("activity"), F.lit(i).alias("slot"),
-                      blank_to_null(f"energy_method_{i}").alias("code"))
+    slots = [f"named_struct('activity', '{ENERGY}', 'slot', {i}, 'code', {blank_to_null_sql(f'energy_method_{i}')})"
              for i in range(1, ENERGY_SLOTS + 1)]
-    slots += [F.struct(F.lit(RECYCLING).alias("activity"), F.lit(i).alias("slot"),
-                       blank_to_null(f"recycling_method_{i}").alias("code"))
-              for i in range(1, RECYCLING_SLOTS + 1)]
+    slots += [f"named_struct('activity', '{RECYCLING}', 'slot', {i}, 'code', "
+              f"{blank_to_null_sql(f'recycling_method_{i}')})" for i in range(1, RECYCLING_SLOTS + 1)]
     cols = ["report_id", "year", "chemical_id", *extra]
-    return (release_reports.select(*cols, F.inline(F.array(*slots)))
+    return (release_reports.selectExpr(*cols, f"inline(array({', '.join(slots)}))")
             .where(F.col("code").isNotNull())
             .select("report_id", "activity", "slot", *[c for c in cols if c != "report_id"], "code"))
 
