@@ -116,6 +116,29 @@ def normal_quantile(p) -> Column:
         .when(F.abs(q) <= F.lit(0.425), central).otherwise(tail)
 
 
+def with_normal_quantile(df, p, name: str):
+    """Add ``name`` = inverse normal CDF of column ``p``, staged through helper columns.
+
+    Staging keeps each generated expression small, so whole-stage code
+    generation does not grow past the JVM method-size limit inside aggregates.
+    """
+    t = f"_{name}"
+    df = df.withColumn(f"{t}_p", _c(p)).withColumn(f"{t}_q", F.col(f"{t}_p") - F.lit(0.5))
+    df = df.withColumn(f"{t}_rc", F.lit(0.180625) - F.col(f"{t}_q") * F.col(f"{t}_q"))
+    df = df.withColumn(f"{t}_rt", F.sqrt(-F.log(F.least(F.col(f"{t}_p"), F.lit(1.0) - F.col(f"{t}_p")))))
+    central = F.col(f"{t}_q") * _poly(_A, F.col(f"{t}_rc")) / _poly(_B, F.col(f"{t}_rc"))
+    rt = F.col(f"{t}_rt")
+    near = _poly(_C, rt - F.lit(1.6)) / _poly(_D, rt - F.lit(1.6))
+    far = _poly(_E, rt - F.lit(5.0)) / _poly(_F, rt - F.lit(5.0))
+    tail = F.when(rt <= F.lit(5.0), near).otherwise(far)
+    tail = F.when(F.col(f"{t}_q") < 0, -tail).otherwise(tail)
+    pc = F.col(f"{t}_p")
+    valid = pc.isNotNull() & (pc > F.lit(0.0)) & (pc < F.lit(1.0))
+    value = F.when(~valid, F.lit(None).cast("double")) \
+        .when(F.abs(F.col(f"{t}_q")) <= F.lit(0.425), central).otherwise(tail)
+    return df.withColumn(name, value).drop(f"{t}_p", f"{t}_q", f"{t}_rc", f"{t}_rt")
+
+
 def lognormal_params(mean, sd):
     """Method-of-moments lognormal fit: (mu, sigma) from a mean and standard deviation."""
     m, s = _c(mean), _c(sd)

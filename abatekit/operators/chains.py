@@ -50,7 +50,7 @@ def _sql(chain) -> str:
 
 def map_codes_sql(chain: str, mapping_sql: str) -> str:
     """Map every code, dropping those without an entry; keeps order and repeats."""
-    return f"array_compact(transform({chain}, c -> try_element_at({mapping_sql}, c)))"
+    return f"array_compact(transform({chain}, c -> ({mapping_sql})[c]))"
 
 
 def recode_old_chain_sql(chain: str, cw: Crosswalk) -> str:
@@ -58,9 +58,9 @@ def recode_old_chain_sql(chain: str, cw: Crosswalk) -> str:
 
 
 def recode_straggler_sql(chain: str, cw: Crosswalk) -> str:
-    m, first = cw.old_to_new_sql, f"try_element_at({chain}, 1)"
+    m, first = cw.old_to_new_sql, f"get({chain}, 0)"
     return (f"(CASE WHEN size({chain}) = 1 AND coalesce(map_contains_key({m}, {first}), false) "
-            f"THEN array(try_element_at({m}, {first})) ELSE {chain} END)")
+            f"THEN array(({m})[{first}]) ELSE {chain} END)")
 
 
 def recode_old_chain(chain, cw: Crosswalk) -> Column:

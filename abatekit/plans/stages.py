@@ -260,3 +260,98 @@ def impute_units(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> Da
 def imputed_table(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Stage D result, checkpointed for the stages that read it."""
     return materialize(impute_units(spark, root, seed))
+
+
+# --------------------------------------------------------------------------- stage E
+
+def _single_flows(spark: SparkSession, root: str, activities: tuple[str, ...]) -> DataFrame:
+    from abatekit.operators.flows import activity_flows
+    t = Inputs(spark, root)
+    single = reshape.single_method_reports(t.waste_streams, t.release_reports)
+    single = (units.normalise_ids(single.withColumn("chemical_id", F.lit(None).cast("string")))
+              .drop("chemical_id")
+              .where(F.col("activity").isin(*activities) & (F.col("year") <= OLD_ERA_LAST_YEAR)))
+    return activity_flows(t.release_reports, single)
+
+
+def treatment_waste_feed(spark: SparkSession, root: str, n_bins: int = 10) -> DataFrame:
+    """Waste fed to each old-era treatment unit as an interval, binned on a log scale per year."""
+    from abatekit.operators.flows import log_bins, match_flows_to_units, waste_interval
+    flows = _single_flows(spark, root, (reshape.TREATMENT,))
+    u = build_units(spark, root).where((F.col("activity") == reshape.TREATMENT)
+                                       & (F.col("year") <= OLD_ERA_LAST_YEAR))
+    paired = waste_interval(match_flows_to_units(flows, u))
+    out = log_bins(paired, "waste_mid", "year", n_bins)
+    return out.select("report_id", "unit_report_id", "unit_slot", "year", "facility_id", "chemical_id", "method",
+                      "phase", "concentration", "efficiency", "flow_kg", "waste_low", "waste_high", "waste_mid",
+                      "bin_code", "bin_low", "bin_high")
+
+
+def waste_flows(spark: SparkSession, root: str, n_bins: int = 10, seed: int = DEFAULT_SEED,
+                imputed: DataFrame | None = None) -> DataFrame:
+    """Stage E: waste entering each old-era unit of every activity, binned per year."""
+    from abatekit.operators.flows import log_bins, match_flows_to_units, waste_interval
+    flows = _single_flows(spark, root, (reshape.TREATMENT, reshape.RECYCLING, reshape.ENERGY))
+    u = imputed if imputed is not None else imputed_table(spark, root, seed)
+    u = u.where(F.col("year") <= OLD_ERA_LAST_YEAR)
+    paired = waste_interval(match_flows_to_units(flows, u))
+    out = log_bins(paired, "waste_mid", "year", n_bins)
+    return out.select("report_id", "activity", "unit_report_id", "unit_slot", "year", "facility_id", "naics",
+                      "chemical_id", "method", "phase", "concentration", "efficiency", "flow_kg", "waste_low",
+                      "waste_high", "waste_mid", "bin_code", "bin_low", "bin_high")
+
+
+# --------------------------------------------------------------------------- stage F
+
+def quote_unit_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each supplier quote in US dollars per gram."""
+    from abatekit.operators import prices
+    t = Inputs(spark, root)
+    return prices.quote_unit_prices(t.price_quotes, t.fx_rates)
+
+
+def chemical_unit_price(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest quoted US dollars per gram per chemical."""
+    from abatekit.operators import prices
+    return prices.chemical_unit_price(quote_unit_prices(spark, root))
+
+
+def category_member_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Prices of the category members each reporting facility holds."""
+    from abatekit.operators import prices
+    t = Inputs(spark, root)
+    return prices.category_member_prices(t.release_reports, t.category_members, t.facility_holdings,
+                                         quote_unit_prices(spark, root))
+
+
+def unit_prices(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
+                imputed: DataFrame | None = None) -> DataFrame:
+    """Stage F: USD per gram of the chemical in each old-era single-method unit."""
+    from abatekit.operators import prices
+    t = Inputs(spark, root)
+    u = imputed if imputed is not None else imputed_table(spark, root, seed)
+    u = u.where(F.col("year") <= OLD_ERA_LAST_YEAR)
+    return prices.unit_prices(u, t.chemical_catalog, t.category_members, t.facility_holdings,
+                              quote_unit_prices(spark, root))
+
+
+# --------------------------------------------------------------------------- stage I and the catalog
+
+def history_backfill_match(spark: SparkSession, root: str) -> DataFrame:
+    """New-era treatment keys with their first old-era match and whether it agrees."""
+    from abatekit.operators import history
+    return history.history_backfill_match(build_units(spark, root))
+
+
+def backfill_units(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
+                   imputed: DataFrame | None = None) -> DataFrame:
+    """Stage I: new-era units completed with old-era detail of their first match."""
+    from abatekit.operators import history
+    u = imputed if imputed is not None else imputed_table(spark, root, seed)
+    return history.backfill_units(u)
+
+
+def upsert_chemical_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The chemical catalog with every unseen unit chemical added (existing rows unchanged)."""
+    from abatekit.operators import history
+    return history.upsert_catalog(Inputs(spark, root).chemical_catalog, build_units(spark, root))
