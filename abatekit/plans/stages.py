@@ -355,3 +355,9 @@ def upsert_chemical_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The chemical catalog with every unseen unit chemical added (existing rows unchanged)."""
     from abatekit.operators import history
     return history.upsert_catalog(Inputs(spark, root).chemical_catalog, build_units(spark, root))
+
+
+def link_index(spark: SparkSession, root: str, tag: str = "a", attribute: str = "href") -> DataFrame:
+    """For stored HTML pages, each element's text mapped to its attribute (last duplicate wins)."""
+    from abatekit.sources.html import link_index as index
+    return index(Inputs(spark, root).table("pages"), tag, attribute)

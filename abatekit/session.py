@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app: str = "abatekit", extra: dict | None = None) -> SparkSession:
+                  app: str = "abatekit", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with adaptive execution and skew handling on."""
     builder = (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
