@@ -43,7 +43,7 @@ def incineration(methods="methods", year="year") -> Column:
 
 def treatment_donors(waste_streams: DataFrame) -> DataFrame:
     """Stage B: every observed treated stream usable as evidence."""
-    s = normalise_ids(stream_records(waste_streams))
+    s = stream_records(normalise_ids(waste_streams))
     old = is_old_era()
     conc = concentration_number("concentration")
     eff_ok = F.col("raw_efficiency").isNotNull() & ~F.isnan("raw_efficiency")

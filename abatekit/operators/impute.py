@@ -326,7 +326,8 @@ def regulatory_default_fill(phase_fill: DataFrame, slot_units: DataFrame, effici
 # --------------------------------------------------------------------------- assembly
 
 def impute_units(units: DataFrame, catalog: DataFrame, treatment: DataFrame, votes: DataFrame,
-                 recycling: DataFrame, regulated: DataFrame, seed: int = 42) -> DataFrame:
+                 recycling: DataFrame, regulated: DataFrame, seed: int = 42,
+                 keep=lambda df: df) -> DataFrame:
     """Stage D: every unit completed, unfillable units dropped.
 
     Treatment units pass unchanged.  Recycling units take efficiency and band
@@ -335,16 +336,20 @@ def impute_units(units: DataFrame, catalog: DataFrame, treatment: DataFrame, vot
     concentration and donor efficiency (old era) or band (new era), falling back
     to regulation-based defaults.  Energy phase ``W`` becomes ``L`` after all
     fills; filled units are not based on operating data.
+
+    ``keep`` is applied to intermediate results that several fills read (for
+    instance a checkpoint), so they are computed once.
     """
     from abatekit.operators.enrich import allowed_slot_units
     from abatekit.operators.units import UNIT_COLUMNS
 
     cols = list(UNIT_COLUMNS)
-    slot = allowed_slot_units(units, catalog)
+    slot = keep(allowed_slot_units(units, catalog))
+    votes = keep(votes)
     treated = units.where(F.col("activity") == "Treatment").where(F.col("band").isin(*BANDS))
 
     rec_eff = recycling_efficiency_fill(slot, recycling)
-    rec_phase = recycling_phase_fill(slot, votes)
+    rec_phase = keep(recycling_phase_fill(slot, votes))
     rec_conc = recycling_concentration_fill(rec_phase, slot, treatment)
     rec = (slot.where(F.col("activity") == RECYCLING).drop("phase", "efficiency", "band", "concentration")
            .join(rec_eff.select(*UNIT_KEY, "efficiency", "band"), UNIT_KEY)
@@ -352,7 +357,7 @@ def impute_units(units: DataFrame, catalog: DataFrame, treatment: DataFrame, vot
            .join(rec_conc, UNIT_KEY, "left")
            .withColumn("concentration", F.when(is_old_era(), F.col("concentration")).cast("int")))
 
-    en_phase = energy_phase_fill(slot, votes)
+    en_phase = keep(energy_phase_fill(slot, votes))
     en_conc = energy_concentration_fill(en_phase, slot, treatment)
     en_eff = energy_efficiency_fill(en_phase, slot, treatment)
     en_band = energy_band_fill(en_phase, slot, treatment)

@@ -184,6 +184,11 @@ def subset_efficiency_stats(reports: DataFrame, cap: int | None = None, seed: in
     """
     slim = (reports.withColumn("recycled", F.col("recycled").cast("double"))
             .withColumn("flows", F.col("flows").cast("array<double>")))
+    # Enumeration cost grows as 2^flows per report; spread the (narrow) report
+    # rows over every core when the input arrives in fewer partitions.
+    cores = slim.sparkSession.sparkContext.defaultParallelism
+    if slim.rdd.getNumPartitions() < cores:
+        slim = slim.repartition(cores, "report_id")
     keep = [c for c in slim.columns if c != "flows"]
     fields = [f.simpleString() for f in slim.schema.fields if f.name != "flows"]
     schema = ", ".join([f.replace(":", " ", 1) for f in fields]

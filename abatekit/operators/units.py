@@ -92,7 +92,7 @@ def _common_checks_sql() -> list[tuple[str, str]]:
 
 def treatment_candidates(waste_streams: DataFrame, cw: Crosswalk) -> DataFrame:
     """Every filled stream as a treatment unit candidate with its first failing check."""
-    s = normalise_ids(stream_records(waste_streams))
+    s = stream_records(normalise_ids(waste_streams))
     conc = "(CASE WHEN isnan(try_cast(concentration AS DOUBLE)) THEN NULL ELSE try_cast(concentration AS DOUBLE) END)"
     eff_ok = "(raw_efficiency IS NOT NULL AND NOT isnan(raw_efficiency))"
     s = s.selectExpr(
@@ -125,14 +125,17 @@ def treatment_candidates(waste_streams: DataFrame, cw: Crosswalk) -> DataFrame:
 def slot_candidates(release_reports: DataFrame, cw: Crosswalk) -> DataFrame:
     """Every filled energy-recovery and recycling slot as a unit candidate."""
     header = ("facility_id", "naics", "chemical_name", "classification", "is_metal")
-    s = normalise_ids(method_slot_rows(release_reports, extra=header))
+    s = method_slot_rows(normalise_ids(release_reports), extra=header)
+    # A slot holds one code: its new-era code is a direct lookup (old era: known
+    # codes only; new era: a retired old code is replaced, any other code kept).
+    m = cw.old_to_new_sql
     s = s.selectExpr(
         "report_id", "activity", "slot", "year", "facility_id", "naics", "chemical_id",
         "chemical_name", "classification", "is_metal",
         "CAST(NULL AS STRING) AS phase", "array(code) AS reported_chain",
         f"CASE WHEN {OLD} THEN array(code) END AS old_chain",
-        f"CASE WHEN {OLD} THEN {recode_old_chain_sql('array(code)', cw)} "
-        f"ELSE {recode_straggler_sql('array(code)', cw)} END AS new_chain",
+        f"CASE WHEN {OLD} THEN array_compact(array(({m})[code])) "
+        f"ELSE array(coalesce(({m})[code], code)) END AS new_chain",
         "CAST(NULL AS INT) AS concentration", "CAST(NULL AS DOUBLE) AS efficiency",
         "CAST(NULL AS STRING) AS band", "false AS operating_data",
     )

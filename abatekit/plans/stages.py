@@ -254,7 +254,8 @@ def regulatory_default_fill(spark: SparkSession, root: str, seed: int = DEFAULT_
 def impute_units(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Stage D: every unit with its phase, concentration, efficiency and band filled."""
     d = ImputationInputs(spark, root, seed)
-    return impute.impute_units(d.units, d.catalog, d.treatment, d.votes, d.recycling, d.regulated, seed)
+    return impute.impute_units(d.units, d.catalog, d.treatment, d.votes, d.recycling, d.regulated, seed,
+                               keep=materialize)
 
 
 def imputed_table(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
