@@ -62,17 +62,19 @@ def report_number(c="report_id") -> Column:
 
 # --------------------------------------------------------------------------- recycling efficiency
 
-def recycling_efficiency_fill(slot_units: DataFrame, recycling_donors: DataFrame) -> DataFrame:
-    """Efficiency of each recycling unit from trusted mass-balance donors.
+EFFICIENCY_KEY = ["year", "chemical_id", "method", "naics", "facility_id"]
+PHASE_KEY = ["year", "chemical_id", "naics", "code"]
+ATTRIBUTE_KEY = ["year", "chemical_id", "naics", "phase", "chosen_tier"]
+
+
+def recycling_efficiency_keys(keys: DataFrame, recycling_donors: DataFrame) -> DataFrame:
+    """Per (year, chemical, method, naics, facility): efficiency, band and tier.
 
-    The same facility's first donor (by report number) wins; otherwise the median
-    ``eff_max`` of the closest non-empty industry tier.
+    The same facility's first trusted donor (by report number) wins; otherwise the
+    median ``eff_max`` of the closest non-empty industry tier.
     """
-    units = (slot_units.where(F.col("activity") == RECYCLING)
-             .withColumn("method", era_method()))
     trusted = recycling_donors.where(~F.col("high_outlier") & ~F.col("high_variance"))
     dims = ["year", "chemical_id", "method"]
-
     by_facility = (trusted.groupBy(*dims, "facility_id")
                    .agg(F.min_by(F.struct(F.col("eff_max").alias("f_eff"),
                                           F.col("naics").alias("f_naics")),
@@ -80,23 +82,43 @@ def recycling_efficiency_fill(slot_units: DataFrame, recycling_donors: DataFrame
     by_prefix = (trusted.select(*dims, "eff_max", F.explode(prefix_keys("naics")).alias("p"))
                  .groupBy(*dims, F.col("p.k").alias("k"), F.col("p.prefix").alias("prefix"))
                  .agg(F.percentile("eff_max", 0.5).alias("median")))
-
-    keys = units.select(*dims, "naics", "facility_id").distinct()
-    best_tier = (keys.select(*dims, "naics", F.explode(prefix_keys("naics")).alias("p"))
+    best_tier = (keys.select(*dims, "naics").distinct()
+                 .select(*dims, "naics", F.explode(prefix_keys("naics")).alias("p"))
                  .select(*dims, "naics", F.col("p.k").alias("k"), F.col("p.prefix").alias("prefix"))
                  .join(by_prefix, [*dims, "k", "prefix"])
                  .groupBy(*dims, "naics")
                  .agg(F.max_by(F.struct("median", "k"), "k").alias("b")))
     chosen = (keys.join(by_facility, [*dims, "facility_id"], "left")
               .join(best_tier, [*dims, "naics"], "left")
-              .select(*dims, "naics", "facility_id",
+              .select(*EFFICIENCY_KEY,
                       F.coalesce(F.col("f.f_eff"), F.col("b.median")).alias("raw"),
                       F.when(F.col("f").isNotNull(), naics_tier("naics", "f.f_naics"))
                       .otherwise(F.col("b.k")).alias("tier"))
               .where(F.col("raw").isNotNull()))
     eff = round_half_up("raw", 4)
-    return (units.join(chosen, [*dims, "naics", "facility_id"])
-            .select(*UNIT_KEY, eff.alias("efficiency"), efficiency_band(eff).alias("band"), "tier"))
+    return chosen.select(*EFFICIENCY_KEY, eff.alias("efficiency"), efficiency_band(eff).alias("band"), "tier")
+
+
+FILLED = ("phase", "efficiency", "band", "concentration")
+
+
+def _recycling_units(slot_units: DataFrame) -> DataFrame:
+    return (slot_units.drop(*FILLED).where(F.col("activity") == RECYCLING)
+            .withColumn("method", era_method())
+            .withColumn("code", F.element_at("new_chain", 1)))
+
+
+def _energy_slot_units(slot_units: DataFrame) -> DataFrame:
+    return (slot_units.drop(*FILLED).where(F.col("activity") == ENERGY)
+            .withColumn("code", F.element_at("new_chain", 1)))
+
+
+def recycling_efficiency_fill(slot_units: DataFrame, recycling_donors: DataFrame) -> DataFrame:
+    """Efficiency of each recycling unit from trusted mass-balance donors."""
+    units = _recycling_units(slot_units)
+    keys = units.select(*EFFICIENCY_KEY).distinct()
+    return (units.join(recycling_efficiency_keys(keys, recycling_donors), EFFICIENCY_KEY)
+            .select(*UNIT_KEY, "efficiency", "band", "tier"))
 
 
 # --------------------------------------------------------------------------- phase votes
@@ -117,6 +139,26 @@ def _exact_tier_candidates(keys: DataFrame, cell_tops: DataFrame, on: list[str]
     return j.where(exact_tier_match("u_child", "child", "tier"))
 
 
+def _exact_tier_best(keys: DataFrame, cell_tops: DataFrame, by: list[str], on: list[str] = (),
+                     chosen_tier: str | None = None) -> DataFrame:
+    """Best donor cell of each exact tier for each recipient, per ``by`` value.
+
+    ``cell_tops`` holds one ``best`` struct (smaller is better) per (year,
+    chemical, tier, parent, child, *by).  Only the two best children of each
+    parent are kept: the best child other than the recipient's own is always
+    one of them, so every recipient meets at most two rows per tier and ``by``
+    value, however many donor industries there are.
+    """
+    group = ["year", "chemical_id", "tier", "parent", *by]
+    top2 = (cell_tops.groupBy(*group)
+            .agg(F.slice(F.array_sort(F.collect_list(F.struct(F.col("best"), F.col("child")))), 1, 2)
+                 .alias("top")))
+    u = _recipient_groups(keys, chosen_tier)
+    j = u.join(top2, ["year", "chemical_id", "tier", "parent", *on])
+    pick = F.get(F.filter("top", lambda x: (F.col("tier") == 6) | (x["child"] != F.col("u_child"))), 0)
+    return j.withColumn("best", pick["best"]).where(F.col("best").isNotNull()).drop("top")
+
+
 def _phase_choice(cands: DataFrame, key_cols: list[str], code: Column, activity: str,
                   incineration: bool) -> DataFrame:
     allowed = F.array_contains(allowed_phases(code, activity), F.col("phase"))
@@ -132,45 +174,51 @@ def _phase_choice(cands: DataFrame, key_cols: list[str], code: Column, activity:
     return cands.groupBy(*key_cols).agg(F.min(order).alias("c"))
 
 
-def recycling_phase_fill(slot_units: DataFrame, votes: DataFrame) -> DataFrame:
-    """Waste-stream phase of each recycling unit: the largest allowed cell of the closest tier."""
-    units = (slot_units.where(F.col("activity") == RECYCLING)
-             .withColumn("code", F.element_at("new_chain", 1)))
+def recycling_phase_keys(keys: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per (year, chemical, naics, code): the phase of the winning donor cell and its tier."""
     cells = votes.groupBy("year", "chemical_id", "naics", "phase").agg(F.sum("n").alias("n"))
     tops = (explode_groups(cells)
             .groupBy("year", "chemical_id", "tier", "parent", "child", "phase")
             .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("naics"))).alias("best")))
-    key_cols = ["year", "chemical_id", "naics", "code"]
-    keys = units.select(*key_cols).distinct()
-    choice = _phase_choice(_exact_tier_candidates(keys, tops), key_cols, F.col("code"),
+    choice = _phase_choice(_exact_tier_best(keys, tops, by=["phase"]), PHASE_KEY, F.col("code"),
                            RECYCLING, incineration=False)
-    return (units.join(choice, key_cols)
-            .select(*UNIT_KEY, F.col("c.phase").alias("phase"), F.col("c.tier").alias("tier")))
+    return choice.select(*PHASE_KEY, F.col("c.phase").alias("phase"), F.col("c.tier").alias("tier"))
 
 
-def energy_phase_fill(slot_units: DataFrame, votes: DataFrame) -> DataFrame:
-    """Phase of each energy-recovery unit; in a tier with incineration donors only they vote."""
-    units = (slot_units.where(F.col("activity") == ENERGY)
-             .withColumn("code", F.element_at("new_chain", 1)))
+def recycling_phase_fill(slot_units: DataFrame, votes: DataFrame) -> DataFrame:
+    """Waste-stream phase of each recycling unit: the largest allowed cell of the closest tier."""
+    units = _recycling_units(slot_units)
+    keys = units.select(*PHASE_KEY).distinct()
+    return units.join(recycling_phase_keys(keys, votes), PHASE_KEY).select(*UNIT_KEY, "phase", "tier")
+
+
+def energy_phase_keys(keys: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per (year, chemical, naics, code): phase, tier and whether incineration donors decided."""
     tops = (explode_groups(votes)
             .groupBy("year", "chemical_id", "tier", "parent", "child", "phase", "incineration")
             .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("naics"))).alias("best")))
-    key_cols = ["year", "chemical_id", "naics", "code"]
-    keys = units.select(*key_cols).distinct()
-    cands = _exact_tier_candidates(keys, tops)
-    in_tier = Window.partitionBy(*key_cols, "tier")
+    cands = _exact_tier_best(keys, tops, by=["phase", "incineration"])
+    in_tier = Window.partitionBy(*PHASE_KEY, "tier")
     cands = (cands.withColumn("tier_has_incineration", F.bool_or("incineration").over(in_tier))
              .where(F.col("incineration") | ~F.col("tier_has_incineration")))
-    choice = _phase_choice(cands, key_cols, F.col("code"), ENERGY, incineration=True)
-    return (units.join(choice, key_cols)
-            .select(*UNIT_KEY, F.col("c.phase").alias("phase"), F.col("c.tier").alias("tier"),
-                    F.col("c.incineration").alias("by_incineration")))
+    choice = _phase_choice(cands, PHASE_KEY, F.col("code"), ENERGY, incineration=True)
+    return choice.select(*PHASE_KEY, F.col("c.phase").alias("phase"), F.col("c.tier").alias("tier"),
+                         F.col("c.incineration").alias("by_incineration"))
+
+
+def energy_phase_fill(slot_units: DataFrame, votes: DataFrame) -> DataFrame:
+    """Phase of each energy-recovery unit; in a tier with incineration donors only they vote."""
+    units = _energy_slot_units(slot_units)
+    keys = units.select(*PHASE_KEY).distinct()
+    return (units.join(energy_phase_keys(keys, votes), PHASE_KEY)
+            .select(*UNIT_KEY, "phase", "tier", "by_incineration"))
 
 
 # --------------------------------------------------------------------------- concentration
 
-def _concentration_fill(filled: DataFrame, donors: DataFrame, with_incineration: bool) -> DataFrame:
-    """Class of the largest (donor naics, class) cell at the unit's phase and exact tier."""
+def concentration_keys(keys: DataFrame, donors: DataFrame, with_incineration: bool) -> DataFrame:
+    """Per (year, chemical, naics, phase, chosen_tier[, incineration]): the class of the largest
+    (donor naics, class) cell at that phase and exact tier; null when there is none."""
     extra = ["incineration"] if with_incineration else []
     cells = (donors.where(F.col("concentration").isNotNull())
              .groupBy("year", "chemical_id", "naics", "phase", "concentration", *extra)
@@ -179,51 +227,42 @@ def _concentration_fill(filled: DataFrame, donors: DataFrame, with_incineration:
             .groupBy("year", "chemical_id", "tier", "parent", "child", "phase", *extra)
             .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("naics"), F.col("concentration")))
                  .alias("best")))
-    key_cols = ["year", "chemical_id", "naics", "phase", "chosen_tier", *extra]
-    keys = filled.select(*key_cols).distinct()
-    cands = _exact_tier_candidates(keys, tops, on=["phase", *extra], chosen_tier="chosen_tier")
+    key_cols = [*ATTRIBUTE_KEY, *extra]
+    cands = _exact_tier_best(keys, tops, by=["phase", *extra], on=["phase", *extra], chosen_tier="chosen_tier")
     choice = cands.groupBy(*key_cols).agg(F.min("best").alias("c"))
-    return (filled.join(choice, key_cols, "left")
-            .select(*UNIT_KEY, F.col("c.concentration").alias("concentration")))
+    return keys.join(choice, key_cols, "left").select(*key_cols, F.col("c.concentration").alias("concentration"))
+
+
+def _filled_units(phase_fill: DataFrame, slot_units: DataFrame, old: bool | None) -> DataFrame:
+    out = (phase_fill.withColumnRenamed("tier", "chosen_tier")
+           .join(slot_units.select(*UNIT_KEY, "year", "chemical_id", "naics", "classification"), UNIT_KEY))
+    if old is None:
+        return out
+    return out.where(is_old_era() if old else ~is_old_era())
 
 
 def recycling_concentration_fill(phase_fill: DataFrame, slot_units: DataFrame,
                                  donors: DataFrame) -> DataFrame:
     """Concentration class of old-era recycling units from donors of their phase and tier."""
-    filled = (phase_fill.withColumnRenamed("tier", "chosen_tier")
-              .join(slot_units.select(*UNIT_KEY, "year", "chemical_id", "naics"), UNIT_KEY)
-              .where(is_old_era()))
-    return _concentration_fill(filled, donors, with_incineration=False)
+    filled = _filled_units(phase_fill, slot_units, old=True)
+    conc = concentration_keys(filled.select(*ATTRIBUTE_KEY).distinct(), donors, with_incineration=False)
+    return filled.join(conc, ATTRIBUTE_KEY, "left").select(*UNIT_KEY, "concentration")
 
 
 def energy_concentration_fill(phase_fill: DataFrame, slot_units: DataFrame,
                               donors: DataFrame) -> DataFrame:
     """As the recycling fill, with donors matching the unit's incineration flag."""
-    filled = (phase_fill.withColumnRenamed("tier", "chosen_tier")
-              .withColumnRenamed("by_incineration", "incineration")
-              .join(slot_units.select(*UNIT_KEY, "year", "chemical_id", "naics"), UNIT_KEY)
-              .where(is_old_era()))
-    return _concentration_fill(filled, donors, with_incineration=True)
+    filled = _filled_units(phase_fill, slot_units, old=True).withColumnRenamed("by_incineration", "incineration")
+    key_cols = [*ATTRIBUTE_KEY, "incineration"]
+    conc = concentration_keys(filled.select(*key_cols).distinct(), donors, with_incineration=True)
+    return filled.join(conc, key_cols, "left").select(*UNIT_KEY, "concentration")
 
 
 # --------------------------------------------------------------------------- energy efficiency / band
 
-def _energy_units(phase_fill: DataFrame, slot_units: DataFrame, old: bool) -> DataFrame:
-    era = is_old_era() if old else ~is_old_era()
-    return (phase_fill.withColumnRenamed("tier", "chosen_tier")
-            .join(slot_units.select(*UNIT_KEY, "year", "chemical_id", "naics", "classification"), UNIT_KEY)
-            .where(era))
-
-
-def _tier_rows(keys: DataFrame, groups: DataFrame) -> DataFrame:
-    """Recipient keys joined to donor groups of exactly the recipient's chosen tier."""
-    return _exact_tier_candidates(keys, groups, chosen_tier="chosen_tier")
-
-
-def energy_efficiency_fill(phase_fill: DataFrame, slot_units: DataFrame, donors: DataFrame) -> DataFrame:
-    """Median efficiency of single-method incineration donors over the first non-empty set of
-    (unit tier and phase), (unit tier), (phase), (all)."""
-    units = _energy_units(phase_fill, slot_units, old=True)
+def energy_efficiency_keys(keys: DataFrame, donors: DataFrame) -> DataFrame:
+    """Per (year, chemical, naics, phase, chosen_tier): median efficiency of single-method
+    incineration donors over the first non-empty of (tier and phase), (tier), (phase), (all)."""
     ideal = donors.where(F.col("ideal") & F.col("efficiency").isNotNull())
     value_cells = (ideal.groupBy("year", "chemical_id", "naics", "phase", "efficiency")
                    .agg(F.count(F.lit(1)).alias("n")))
@@ -231,16 +270,14 @@ def energy_efficiency_fill(phase_fill: DataFrame, slot_units: DataFrame, donors:
               .groupBy("year", "chemical_id", "tier", "parent", "child", F.col("phase").alias("d_phase"),
                        "efficiency")
               .agg(F.sum("n").alias("n")))
-    key_cols = ["year", "chemical_id", "naics", "phase", "chosen_tier"]
-    keys = units.select(*key_cols).distinct()
-    in_tier = (_tier_rows(keys, groups).groupBy(*key_cols).agg(
+    in_tier = (_exact_tier_candidates(keys, groups, chosen_tier="chosen_tier").groupBy(*ATTRIBUTE_KEY).agg(
         F.percentile(F.when(F.col("d_phase") == F.col("phase"), F.col("efficiency")), 0.5, F.col("n"))
         .alias("m_tier_phase"),
         F.percentile("efficiency", 0.5, F.col("n")).alias("m_tier")))
     by_phase = ideal.groupBy("year", "chemical_id", "phase").agg(
         F.percentile("efficiency", 0.5).alias("m_phase"))
     by_all = ideal.groupBy("year", "chemical_id").agg(F.percentile("efficiency", 0.5).alias("m_all"))
-    medians = (keys.join(in_tier, key_cols, "left")
+    medians = (keys.join(in_tier, ATTRIBUTE_KEY, "left")
                .join(by_phase, ["year", "chemical_id", "phase"], "left")
                .join(by_all, ["year", "chemical_id"], "left"))
     basis = (F.when(F.col("m_tier_phase").isNotNull(), "tier_phase")
@@ -248,13 +285,12 @@ def energy_efficiency_fill(phase_fill: DataFrame, slot_units: DataFrame, donors:
              .when(F.col("m_phase").isNotNull(), "phase")
              .when(F.col("m_all").isNotNull(), "all"))
     raw = F.coalesce("m_tier_phase", "m_tier", "m_phase", "m_all")
-    medians = medians.select(*key_cols, round_half_up(raw, 4).alias("efficiency"), basis.alias("basis"))
-    return units.join(medians, key_cols, "left").select(*UNIT_KEY, "efficiency", "basis")
+    return medians.select(*ATTRIBUTE_KEY, round_half_up(raw, 4).alias("efficiency"), basis.alias("basis"))
 
 
-def energy_band_fill(phase_fill: DataFrame, slot_units: DataFrame, donors: DataFrame) -> DataFrame:
-    """Band of the largest (naics, phase, band) donor cell in the first non-empty donor set."""
-    units = _energy_units(phase_fill, slot_units, old=False)
+def energy_band_keys(keys: DataFrame, donors: DataFrame) -> DataFrame:
+    """Per (year, chemical, naics, phase, chosen_tier): band of the largest (naics, phase, band)
+    donor cell with an E1-E6 band in the first non-empty donor set."""
     ideal = donors.where(F.col("ideal"))
     cells = (ideal.groupBy("year", "chemical_id", "naics", "phase", "band")
              .agg(F.count(F.lit(1)).alias("n")))
@@ -264,10 +300,8 @@ def energy_band_fill(phase_fill: DataFrame, slot_units: DataFrame, donors: DataF
     groups = (explode_groups(cells)
               .groupBy("year", "chemical_id", "tier", "parent", "child", F.col("phase").alias("d_phase"))
               .agg(F.sum("n").alias("donors"), best_cell.alias("best")))
-    key_cols = ["year", "chemical_id", "naics", "phase", "chosen_tier"]
-    keys = units.select(*key_cols).distinct()
     same_phase = F.col("d_phase") == F.col("phase")
-    in_tier = (_tier_rows(keys, groups).groupBy(*key_cols).agg(
+    in_tier = (_exact_tier_candidates(keys, groups, chosen_tier="chosen_tier").groupBy(*ATTRIBUTE_KEY).agg(
         F.sum(F.when(same_phase, F.col("donors"))).alias("n_tier_phase"),
         F.min(F.when(same_phase, F.col("best"))).alias("b_tier_phase"),
         F.sum("donors").alias("n_tier"),
@@ -275,19 +309,54 @@ def energy_band_fill(phase_fill: DataFrame, slot_units: DataFrame, donors: DataF
     by_phase = cells.groupBy("year", "chemical_id", "phase").agg(
         F.sum("n").alias("n_phase"), best_cell.alias("b_phase"))
     by_all = cells.groupBy("year", "chemical_id").agg(F.sum("n").alias("n_all"), best_cell.alias("b_all"))
-    sets = (keys.join(in_tier, key_cols, "left")
+    sets = (keys.join(in_tier, ATTRIBUTE_KEY, "left")
             .join(by_phase, ["year", "chemical_id", "phase"], "left")
             .join(by_all, ["year", "chemical_id"], "left"))
     band = (F.when(F.col("n_tier_phase") > 0, F.col("b_tier_phase.band"))
             .when(F.col("n_tier") > 0, F.col("b_tier.band"))
             .when(F.col("n_phase") > 0, F.col("b_phase.band"))
             .when(F.col("n_all") > 0, F.col("b_all.band")))
-    sets = sets.select(*key_cols, band.alias("band"))
-    return units.join(sets, key_cols, "left").select(*UNIT_KEY, "band")
+    return sets.select(*ATTRIBUTE_KEY, band.alias("band"))
+
+
+def energy_efficiency_fill(phase_fill: DataFrame, slot_units: DataFrame, donors: DataFrame) -> DataFrame:
+    """Median donor efficiency of each old-era energy-recovery unit, with the set it came from."""
+    units = _filled_units(phase_fill, slot_units, old=True)
+    eff = energy_efficiency_keys(units.select(*ATTRIBUTE_KEY).distinct(), donors)
+    return units.join(eff, ATTRIBUTE_KEY, "left").select(*UNIT_KEY, "efficiency", "basis")
+
+
+def energy_band_fill(phase_fill: DataFrame, slot_units: DataFrame, donors: DataFrame) -> DataFrame:
+    """Donor band of each new-era energy-recovery unit."""
+    units = _filled_units(phase_fill, slot_units, old=False)
+    band = energy_band_keys(units.select(*ATTRIBUTE_KEY).distinct(), donors)
+    return units.join(band, ATTRIBUTE_KEY, "left").select(*UNIT_KEY, "band")
 
 
 # --------------------------------------------------------------------------- regulatory defaults
 
+def default_rule(classification: Column, hap: Column, rcra: Column) -> tuple[Column, Column, Column]:
+    """(rule, low, high) of the regulation-based default interval, null when no rule applies."""
+    conds = {
+        "rcra_dioxin": rcra & (classification == "DIOXIN"),
+        "rcra": rcra,
+        "hap": hap,
+    }
+    rule = lo = hi = None
+    for name, low, high in DEFAULT_RULES:
+        c = F.coalesce(conds[name], F.lit(False))
+        rule = F.when(c, F.lit(name)) if rule is None else rule.when(c, F.lit(name))
+        lo = F.when(c, F.lit(low)) if lo is None else lo.when(c, F.lit(low))
+        hi = F.when(c, F.lit(high)) if hi is None else hi.when(c, F.lit(high))
+    return rule, lo, hi
+
+
+def default_draw(seed: int, low: Column, high: Column) -> Column:
+    """Uniform in [low, high], fixed by the seed and the unit key."""
+    u = keyed_uniform(seed, "regulatory_default", "report_id", "activity", "slot")
+    return low + u * (high - low)
+
+
 def regulatory_default_fill(phase_fill: DataFrame, slot_units: DataFrame, efficiency_fill: DataFrame,
                             band_fill: DataFrame, regulated: DataFrame, seed: int = 42) -> DataFrame:
     """Seeded regulation-based efficiencies for energy units the donors could not fill."""
@@ -298,24 +367,10 @@ def regulatory_default_fill(phase_fill: DataFrame, slot_units: DataFrame, effici
              .join(band_fill.select(*UNIT_KEY, F.col("band").alias("donor_band")), UNIT_KEY, "left"))
     needs = F.when(is_old_era(), F.coalesce(F.col("donor_eff"), F.lit(0.0)) == 0) \
         .otherwise(F.col("donor_band").isNull())
-    flagged = (units.where(needs)
-               .join(regulated, "chemical_id", "left")
-               .withColumn("hap", F.coalesce("hap", F.lit(False)))
-               .withColumn("rcra", F.coalesce("rcra", F.lit(False))))
-    conds = {
-        "rcra_dioxin": F.col("rcra") & (F.col("classification") == "DIOXIN"),
-        "rcra": F.col("rcra"),
-        "hap": F.col("hap"),
-    }
-    rule = lo = hi = None
-    for name, low, high in DEFAULT_RULES:
-        c = conds[name]
-        rule = F.when(c, F.lit(name)) if rule is None else rule.when(c, F.lit(name))
-        lo = F.when(c, F.lit(low)) if lo is None else lo.when(c, F.lit(low))
-        hi = F.when(c, F.lit(high)) if hi is None else hi.when(c, F.lit(high))
-    u = keyed_uniform(seed, "regulatory_default", "report_id", "activity", "slot")
-    drawn = lo + u * (hi - lo)
-    out = flagged.select(*UNIT_KEY, "year", rule.alias("rule"), drawn.alias("drawn")).where(F.col("rule").isNotNull())
+    flagged = units.where(needs).join(regulated, "chemical_id", "left")
+    rule, lo, hi = default_rule(F.col("classification"), F.col("hap"), F.col("rcra"))
+    out = (flagged.select(*UNIT_KEY, "year", rule.alias("rule"), default_draw(seed, lo, hi).alias("drawn"))
+           .where(F.col("rule").isNotNull()))
     return out.select(
         *UNIT_KEY, "rule",
         F.when(is_old_era(), F.col("drawn")).alias("efficiency"),
@@ -337,47 +392,53 @@ def impute_units(units: DataFrame, catalog: DataFrame, treatment: DataFrame, vot
     to regulation-based defaults.  Energy phase ``W`` becomes ``L`` after all
     fills; filled units are not based on operating data.
 
-    ``keep`` is applied to intermediate results that several fills read (for
-    instance a checkpoint), so they are computed once.
+    Every fill runs on distinct recipient keys; the small key tables are joined
+    to the units once at the end.  ``keep`` is applied to results that several
+    fills read (for instance a checkpoint), so they are computed once.
     """
     from abatekit.operators.enrich import allowed_slot_units
     from abatekit.operators.units import UNIT_COLUMNS
 
     cols = list(UNIT_COLUMNS)
-    slot = keep(allowed_slot_units(units, catalog))
+    slot = keep(allowed_slot_units(units, catalog).drop(*FILLED))
     votes = keep(votes)
     treated = units.where(F.col("activity") == "Treatment").where(F.col("band").isin(*BANDS))
-
-    rec_eff = recycling_efficiency_fill(slot, recycling)
-    rec_phase = keep(recycling_phase_fill(slot, votes))
-    rec_conc = recycling_concentration_fill(rec_phase, slot, treatment)
-    rec = (slot.where(F.col("activity") == RECYCLING).drop("phase", "efficiency", "band", "concentration")
-           .join(rec_eff.select(*UNIT_KEY, "efficiency", "band"), UNIT_KEY)
-           .join(rec_phase.select(*UNIT_KEY, "phase"), UNIT_KEY)
-           .join(rec_conc, UNIT_KEY, "left")
-           .withColumn("concentration", F.when(is_old_era(), F.col("concentration")).cast("int")))
-
-    en_phase = keep(energy_phase_fill(slot, votes))
-    en_conc = energy_concentration_fill(en_phase, slot, treatment)
-    en_eff = energy_efficiency_fill(en_phase, slot, treatment)
-    en_band = energy_band_fill(en_phase, slot, treatment)
-    defaults = regulatory_default_fill(en_phase, slot, en_eff, en_band, regulated, seed)
-    en = (slot.where(F.col("activity") == ENERGY).drop("phase", "efficiency", "band", "concentration")
-          .join(en_phase.select(*UNIT_KEY, "phase"), UNIT_KEY)
-          .join(en_conc, UNIT_KEY, "left")
-          .join(en_eff.select(*UNIT_KEY, F.col("efficiency").alias("donor_eff")), UNIT_KEY, "left")
-          .join(en_band.select(*UNIT_KEY, F.col("band").alias("donor_band")), UNIT_KEY, "left")
-          .join(defaults.select(*UNIT_KEY, F.col("efficiency").alias("default_eff"),
-                                F.col("band").alias("default_band")), UNIT_KEY, "left"))
     old = is_old_era()
+
+    rec = _recycling_units(slot)
+    rec_eff = recycling_efficiency_keys(rec.select(*EFFICIENCY_KEY).distinct(), recycling)
+    rec_phase = keep(recycling_phase_keys(rec.select(*PHASE_KEY).distinct(), votes))
+    rec_attr = rec_phase.withColumnRenamed("tier", "chosen_tier")
+    rec_conc = concentration_keys(rec_attr.where(old).select(*ATTRIBUTE_KEY).distinct(), treatment, False)
+    rec = (rec.join(rec_eff.drop("tier"), EFFICIENCY_KEY)
+           .join(rec_attr, PHASE_KEY)
+           .join(rec_conc, ATTRIBUTE_KEY, "left")
+           .withColumn("concentration", F.when(old, F.col("concentration")).cast("int")))
+
+    en = _energy_slot_units(slot)
+    en_phase = keep(energy_phase_keys(en.select(*PHASE_KEY).distinct(), votes))
+    en_attr = en_phase.withColumnRenamed("tier", "chosen_tier")
+    old_keys = en_attr.where(old)
+    en_conc = concentration_keys(
+        old_keys.select(*ATTRIBUTE_KEY, F.col("by_incineration").alias("incineration")).distinct(),
+        treatment, True).withColumnRenamed("incineration", "by_incineration")
+    en_eff = energy_efficiency_keys(old_keys.select(*ATTRIBUTE_KEY).distinct(), treatment)
+    en_band = energy_band_keys(en_attr.where(~old).select(*ATTRIBUTE_KEY).distinct(), treatment)
+    en = (en.join(en_attr, PHASE_KEY)
+          .join(en_conc, [*ATTRIBUTE_KEY, "by_incineration"], "left")
+          .join(en_eff.select(*ATTRIBUTE_KEY, F.col("efficiency").alias("donor_eff")), ATTRIBUTE_KEY, "left")
+          .join(en_band.select(*ATTRIBUTE_KEY, F.col("band").alias("donor_band")), ATTRIBUTE_KEY, "left")
+          .join(regulated, "chemical_id", "left"))
+    rule, lo, hi = default_rule(F.col("classification"), F.col("hap"), F.col("rcra"))
+    drawn = F.when(rule.isNotNull(), default_draw(seed, lo, hi))
     donor_ok = F.coalesce(F.col("donor_eff"), F.lit(0.0)) != 0
-    eff = F.when(old, F.when(donor_ok, F.col("donor_eff")).otherwise(F.col("default_eff")))
-    band = F.when(old, efficiency_band(eff)).otherwise(F.coalesce("donor_band", "default_band"))
+    eff = F.when(old, F.when(donor_ok, F.col("donor_eff")).otherwise(drawn))
+    band = F.when(old, efficiency_band(eff)).otherwise(
+        F.coalesce(F.col("donor_band"), efficiency_band(drawn)))
     en = (en.withColumn("efficiency", eff).withColumn("band", band)
           .withColumn("concentration", F.when(old, F.col("concentration")).cast("int"))
           .where(F.when(old, F.col("efficiency").isNotNull()).otherwise(F.col("band").isNotNull()))
           .withColumn("phase", F.when(F.col("phase") == "W", F.lit("L")).otherwise(F.col("phase"))))
 
-    filled = rec.unionByName(en.select(*rec.columns))
-    filled = filled.withColumn("operating_data", F.lit(False))
+    filled = rec.select(*cols).unionByName(en.select(*cols)).withColumn("operating_data", F.lit(False))
     return treated.select(*cols).unionByName(filled.select(*cols))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,13 @@ class Inputs:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage: write the result to the shared checkpoint folder and read it back.
+    """Cut lineage: write the result as Parquet under the shared checkpoint folder, read it back.
 
     Used for stage results that later steps read several times; a lost executor
-    then recomputes nothing upstream of the checkpoint.
+    then recomputes nothing upstream of the written table.  Writing computes the
+    plan once (an RDD checkpoint without caching would compute it twice).
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
