@@ -190,18 +190,45 @@ def industry_tier_pairs(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- stage D
 
 class ImputationInputs:
-    """Units, donors and flags shared by the fills (each computed once per run)."""
+    """Units, donors and flags shared by the fills, each computed (and written) on first use."""
 
     def __init__(self, spark: SparkSession, root: str, seed: int = DEFAULT_SEED):
-        t = Inputs(spark, root)
-        self.seed = seed
-        self.catalog = t.chemical_catalog
-        self.units = unit_table(spark, root)
-        self.treatment = materialize(treatment_donors(spark, root))
-        self.votes = donors.donor_votes(self.treatment)
-        self.recycling = materialize(recycling_donors(spark, root))
-        self.regulated = enrich.regulated_chemicals(t.substance_lists)
-        self.slot = enrich.allowed_slot_units(self.units, self.catalog)
+        self.spark, self.root, self.seed = spark, root, seed
+        self._t = Inputs(spark, root)
+        self._memo: dict = {}
+
+    def _once(self, name, build):
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
+
+    @property
+    def catalog(self) -> DataFrame:
+        return self._t.chemical_catalog
+
+    @property
+    def units(self) -> DataFrame:
+        return self._once("units", lambda: unit_table(self.spark, self.root))
+
+    @property
+    def treatment(self) -> DataFrame:
+        return self._once("treatment", lambda: materialize(treatment_donors(self.spark, self.root)))
+
+    @property
+    def votes(self) -> DataFrame:
+        return self._once("votes", lambda: donors.donor_votes(self.treatment))
+
+    @property
+    def recycling(self) -> DataFrame:
+        return self._once("recycling", lambda: materialize(recycling_donors(self.spark, self.root)))
+
+    @property
+    def regulated(self) -> DataFrame:
+        return self._once("regulated", lambda: enrich.regulated_chemicals(self._t.substance_lists))
+
+    @property
+    def slot(self) -> DataFrame:
+        return self._once("slot", lambda: enrich.allowed_slot_units(self.units, self.catalog))
 
     def energy_phase(self) -> DataFrame:
         return impute.energy_phase_fill(self.slot, self.votes)
