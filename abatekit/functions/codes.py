@@ -26,6 +26,8 @@ def _c(c) -> Column:
 
 def efficiency_band(c) -> Column:
     """Band of |efficiency|; NaN and null give null, anything above 99.9999 is E1."""
+    if isinstance(c, str):
+        return F.expr(efficiency_band_sql("`" + c.replace("`", "``") + "`"))
     c = _c(c)
     a = F.abs(c)
     expr = F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string"))

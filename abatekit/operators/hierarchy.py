@@ -41,36 +41,38 @@ def naics_tier(a, b) -> Column:
     return F.when(a.isNotNull() & b.isNotNull(), expr.otherwise(F.lit(0)))
 
 
-def prefix_keys(naics="naics") -> Column:
+def _name(c) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def prefix_keys(naics: str = "naics") -> Column:
     """Array of (k, prefix) for k = 6 (whole code), 5..2 (when long enough) and 0 ('').
 
-    A row without a code still belongs to the k = 0 group (everyone).
+    A row without a code still belongs to the k = 0 group (everyone).  Built as
+    one SQL expression.
     """
-    n = _c(naics)
-    items = [F.struct(F.lit(6).alias("k"), n.alias("prefix"))]
-    for t in PARTIAL_TIERS:
-        items.append(F.when(F.length(n) >= t, F.struct(F.lit(t).alias("k"),
-                                                         F.substring(n, 1, t).alias("prefix"))))
-    everyone = F.struct(F.lit(0).alias("k"), F.lit("").alias("prefix"))
-    items.append(everyone)
-    return F.when(n.isNotNull(), F.array_compact(F.array(*items))).otherwise(F.array(everyone))
+    n = _name(naics)
+    items = [f"named_struct('k', 6, 'prefix', {n})"]
+    items += [f"CASE WHEN length({n}) >= {t} THEN named_struct('k', {t}, 'prefix', substring({n}, 1, {t})) END"
+              for t in PARTIAL_TIERS]
+    everyone = "named_struct('k', 0, 'prefix', '')"
+    return F.expr(f"CASE WHEN {n} IS NOT NULL THEN array_compact(array({', '.join(items)}, {everyone})) "
+                  f"ELSE array({everyone}) END")
 
 
-def tier_groups(naics="naics") -> Column:
+def tier_groups(naics: str = "naics") -> Column:
     """Array of (tier, parent, child) groups a code belongs to.
 
     A donor is at exact tier t of a recipient iff both are in a group with the
-    same (t, parent) and, for t < 6, different ``child``.
+    same (t, parent) and, for t < 6, different ``child``.  Built as one SQL
+    expression.
     """
-    n = _c(naics)
-    items = [F.struct(F.lit(6).alias("tier"), n.alias("parent"), F.lit("").alias("child"))]
-    for t in PARTIAL_TIERS:
-        items.append(F.when(F.length(n) >= t, F.struct(
-            F.lit(t).alias("tier"), F.substring(n, 1, t).alias("parent"),
-            F.substring(n, t + 1, 1).alias("child"))))
-    items.append(F.struct(F.lit(0).alias("tier"), F.lit("").alias("parent"),
-                          F.substring(n, 1, 2).alias("child")))
-    return F.when(n.isNotNull(), F.array_compact(F.array(*items)))
+    n = _name(naics)
+    items = [f"named_struct('tier', 6, 'parent', {n}, 'child', '')"]
+    items += [f"CASE WHEN length({n}) >= {t} THEN named_struct('tier', {t}, 'parent', substring({n}, 1, {t}), "
+              f"'child', substring({n}, {t + 1}, 1)) END" for t in PARTIAL_TIERS]
+    items.append(f"named_struct('tier', 0, 'parent', '', 'child', substring({n}, 1, 2))")
+    return F.expr(f"CASE WHEN {n} IS NOT NULL THEN array_compact(array({', '.join(items)})) END")
 
 
 def explode_groups(df: DataFrame, naics: str = "naics", prefix: str = "") -> DataFrame:
