@@ -190,12 +190,20 @@ def industry_tier_pairs(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- stage D
 
 class ImputationInputs:
-    """Units, donors and flags shared by the fills, each computed (and written) on first use."""
+    """Units, donors and flags shared by the fills, each computed (and written) on first use.
 
-    def __init__(self, spark: SparkSession, root: str, seed: int = DEFAULT_SEED):
+    ``last_year`` limits the report tables to years up to it.  Every fill draws
+    only on donors of the unit's own year, so the units of those years come out
+    exactly as in a run over all years.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed: int = DEFAULT_SEED, last_year: int | None = None):
         self.spark, self.root, self.seed = spark, root, seed
         self._t = Inputs(spark, root)
         self._memo: dict = {}
+        keep = (lambda df: df) if last_year is None else (lambda df: df.where(F.col("year") <= last_year))
+        self._ws = keep(self._t.waste_streams)
+        self._rr = keep(self._t.release_reports)
 
     def _once(self, name, build):
         if name not in self._memo:
@@ -208,11 +216,12 @@ class ImputationInputs:
 
     @property
     def units(self) -> DataFrame:
-        return self._once("units", lambda: unit_table(self.spark, self.root))
+        return self._once("units", lambda: materialize(units.build_units(
+            self._ws, self._rr, self._t.chemical_uses, self._t.method_crosswalk)))
 
     @property
     def treatment(self) -> DataFrame:
-        return self._once("treatment", lambda: materialize(treatment_donors(self.spark, self.root)))
+        return self._once("treatment", lambda: materialize(donors.treatment_donors(self._ws)))
 
     @property
     def votes(self) -> DataFrame:
@@ -220,7 +229,7 @@ class ImputationInputs:
 
     @property
     def recycling(self) -> DataFrame:
-        return self._once("recycling", lambda: materialize(recycling_donors(self.spark, self.root)))
+        return self._once("recycling", lambda: materialize(donors.recycling_donors(self._rr)))
 
     @property
     def regulated(self) -> DataFrame:
@@ -278,16 +287,18 @@ def regulatory_default_fill(spark: SparkSession, root: str, seed: int = DEFAULT_
         impute.energy_band_fill(phase, d.slot, d.treatment), d.regulated, seed)
 
 
-def impute_units(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def impute_units(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
+                 last_year: int | None = None) -> DataFrame:
     """Stage D: every unit with its phase, concentration, efficiency and band filled."""
-    d = ImputationInputs(spark, root, seed)
+    d = ImputationInputs(spark, root, seed, last_year)
     return impute.impute_units(d.units, d.catalog, d.treatment, d.votes, d.recycling, d.regulated, seed,
                                keep=materialize)
 
 
-def imputed_table(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Stage D result, checkpointed for the stages that read it."""
-    return materialize(impute_units(spark, root, seed))
+def imputed_table(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
+                  last_year: int | None = None) -> DataFrame:
+    """Stage D result (optionally only years up to ``last_year``), written once for the stages that read it."""
+    return materialize(impute_units(spark, root, seed, last_year))
 
 
 # --------------------------------------------------------------------------- stage E
@@ -320,7 +331,7 @@ def waste_flows(spark: SparkSession, root: str, n_bins: int = 10, seed: int = DE
     """Stage E: waste entering each old-era unit of every activity, binned per year."""
     from abatekit.operators.flows import log_bins, match_flows_to_units, waste_interval
     flows = _single_flows(spark, root, (reshape.TREATMENT, reshape.RECYCLING, reshape.ENERGY))
-    u = imputed if imputed is not None else imputed_table(spark, root, seed)
+    u = imputed if imputed is not None else imputed_table(spark, root, seed, OLD_ERA_LAST_YEAR)
     u = u.where(F.col("year") <= OLD_ERA_LAST_YEAR)
     paired = waste_interval(match_flows_to_units(flows, u))
     out = log_bins(paired, "waste_mid", "year", n_bins)
@@ -357,7 +368,7 @@ def unit_prices(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
     """Stage F: USD per gram of the chemical in each old-era single-method unit."""
     from abatekit.operators import prices
     t = Inputs(spark, root)
-    u = imputed if imputed is not None else imputed_table(spark, root, seed)
+    u = imputed if imputed is not None else imputed_table(spark, root, seed, OLD_ERA_LAST_YEAR)
     u = u.where(F.col("year") <= OLD_ERA_LAST_YEAR)
     return prices.unit_prices(u, t.chemical_catalog, t.category_members, t.facility_holdings,
                               quote_unit_prices(spark, root))
