@@ -252,3 +252,23 @@ def test_single_establishment_scores_one(spark):
     many = [r for r in got if r["naics"] == "311112"]
     assert len(many) == 50 and max(r["size_score"] for r in many) == 1.0
     assert all(0 < r["size_score"] <= 1 for r in many)
+
+
+def test_regulatory_defaults_stay_in_their_interval_and_are_centred(spark):
+    units = spark.range(3000).select(
+        F.col("id").cast("string").alias("report_id"), F.lit("Energy recovery").alias("activity"),
+        F.lit(1).alias("slot"),
+        F.when(F.col("id") % 3 == 0, "DIOXIN").otherwise("TRI").alias("classification"),
+        (F.col("id") % 3 != 2).alias("rcra"), F.lit(True).alias("hap"))
+    rule, lo, hi = impute.default_rule(F.col("classification"), F.col("hap"), F.col("rcra"))
+    rows = units.select(rule.alias("rule"), lo.alias("lo"), hi.alias("hi"),
+                        impute.default_draw(5, lo, hi).alias("v")).collect()
+    by_rule = {}
+    for r in rows:
+        assert r["lo"] <= r["v"] <= r["hi"]
+        by_rule.setdefault(r["rule"], []).append((r["v"], r["lo"], r["hi"]))
+    assert set(by_rule) == {"rcra_dioxin", "rcra", "hap"}
+    for values in by_rule.values():
+        lo_, hi_ = values[0][1], values[0][2]
+        mean = statistics.mean(v for v, _, _ in values)
+        assert abs(mean - (lo_ + hi_) / 2) <= 0.01 * (hi_ - lo_) * 3
