@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app: str = "abatekit", extra: dict | None = None,
                   driver_memory: str = "8g") -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and skew handling on."""
+    """Create (or reuse) a session with adaptive execution and skew handling on.
+
+    ``shuffle_partitions`` stays at the cluster's own setting unless given: adaptive
+    execution can merge shuffle partitions but never adds any.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -27,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -36,14 +42,16 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder); only when neither is set (local runs and tests) a fresh temporary
-    folder is created and registered as the checkpoint folder.
+    folder). A local session that sets neither gets a fresh temporary folder; on a
+    cluster that folder would lie on one machine only, so a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = sc.getCheckpointDir()
     if not current:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="abatekit-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
