@@ -144,6 +144,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
             .select("doc_id", "bits", "component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, that with the smallest id; rows without id stay."""
+    found = materialize(near_duplicates(docs, shingle, distance).where("doc_id != component_id")
+                        .select(F.col("doc_id").alias("copy")))
+    return docs.join(found, docs["doc_id"] == found["copy"], "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(read_table(spark, root, "documents")).select(

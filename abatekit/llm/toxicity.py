@@ -234,6 +234,21 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             .select(F.col("key").alias("doc_id"), (1 / (1 + F.exp(-z))).alias("score")))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without the rows that score ``threshold`` or more, decided where each row lies."""
+    bound_batches(docs.sparkSession)
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matches = Matches(StemAutomaton(list(model.stems)))
+        for batch in batches:
+            seen = np.array([features(t.as_py(), matches) for t in batch.column(at)]).reshape(len(batch), -1)
+            odds = seen @ np.array(model.weights[:-1]) + model.weights[-1]
+            yield batch.filter(pa.array(1 / (1 + np.exp(-odds)) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, with the fold that fitting never saw marked."""
     docs = read_table(spark, root, "documents")
