@@ -44,10 +44,15 @@ def efficiency_band_sql(value: str) -> str:
 
 
 def round_half_up(c, places: int) -> Column:
-    """Round half away from zero at `places` decimals: sign(x)*floor(|x|*10^d + 0.5)/10^d."""
+    """Round half away from zero at `places` decimals: sign(x)*floor(|x|*10^d + 0.5)/10^d.
+
+    Values so large that a double holds no such decimals stay as they are.
+    """
     c = _c(c)
     scale = float(10 ** places)
-    return F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    whole = F.abs(c) * F.lit(scale) >= F.lit(2.0 ** 52)
+    return F.when(whole, c.cast("double")).otherwise(
+        F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale))
 
 
 def to_kilograms(value, unit) -> Column:

@@ -54,7 +54,7 @@ def treatment_donors(waste_streams: DataFrame) -> DataFrame:
     incin = incineration("methods")
     return s.where(keep).select(
         "report_id", "stream", "year", "naics", "chemical_id", "phase",
-        F.when(old, conc.cast("long").cast("int")).alias("concentration"),
+        F.when(old, conc.try_cast("long").try_cast("int")).alias("concentration"),
         F.when(old, F.col("raw_efficiency")).alias("efficiency"),
         F.when(old, efficiency_band("raw_efficiency")).otherwise(F.col("raw_band")).alias("band"),
         n_methods.cast("int").alias("methods"),

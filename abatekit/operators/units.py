@@ -102,7 +102,7 @@ def treatment_candidates(waste_streams: DataFrame, cw: Crosswalk) -> DataFrame:
         f"CASE WHEN {OLD} THEN methods END AS old_chain",
         f"CASE WHEN {OLD} THEN {recode_old_chain_sql('methods', cw)} "
         f"ELSE {recode_straggler_sql('methods', cw)} END AS new_chain",
-        f"CASE WHEN {OLD} THEN CAST(abs(CAST({conc} AS BIGINT)) AS INT) END AS concentration",
+        f"CASE WHEN {OLD} THEN TRY_CAST(abs(TRY_CAST({conc} AS BIGINT)) AS INT) END AS concentration",
         f"CASE WHEN {OLD} AND {eff_ok} THEN raw_efficiency END AS efficiency",
         f"CASE WHEN {OLD} THEN {efficiency_band_sql(f'CASE WHEN {eff_ok} THEN raw_efficiency END')} "
         "ELSE raw_band END AS band",
