@@ -15,6 +15,8 @@ from abatekit.sources.tables import read_table
 
 CHUNK = 1 << 20  # text starts handled at once, which bounds a task's arrays
 KEY = ["doc", "content"]
+WIDTHS = (16, 1)  # starts per run in each refinement
+RUN = "doc long, content long, part long, start long, n long, anchor long, open boolean, bucket long, head long, tail long"
 SALT = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 BYTE_NAMES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 
@@ -102,57 +104,84 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
                 cut = np.flatnonzero((np.diff(at) != 1) | (np.diff(least[at]) != 0)) + 1
                 first, last = np.concatenate([[0], cut]), np.concatenate([cut, [len(at)]]) - 1
                 yield pa.RecordBatch.from_arrays([
-                    *(pa.array(k[text[first]]) for k in keys), pa.array(offset[first]), pa.array(last - first + 1),
+                    *(pa.array(k[text[first]]) for k in keys), pa.array(np.zeros(len(first), np.int64)),
+                    pa.array(offset[first]), pa.array(last - first + 1),
+                    pa.array(offset[first] + least[at[first]] - at[first]), pa.array(np.ones(len(first), bool)),
                     *(pa.array(x.view(np.int64)) for x in (
                         names[gram][least[at[first]]], names[length][at[first]], names[length][at[last]]))],
-                    ["doc", "content", "start", "n", "bucket", "head", "tail"])
+                    [field.split()[0] for field in RUN.split(", ")])
 
-    return docs.mapInArrow(run, "doc long, content long, start long, n long, bucket long, head long, tail long")
+    return docs.mapInArrow(run, RUN)
 
 
-def _strings(docs: DataFrame, length: int) -> DataFrame:
-    """Name of every string in the ``asked`` runs (``start, n, open``) of each text."""
+def _refined(excerpts: DataFrame, length: int, width: int) -> DataFrame:
+    """The runs of ``excerpts``, cut into runs of ``width`` starts at most.
+
+    Cuts lie at fixed distances from the run's least short string, so equal strings fall
+    into like runs. The bucket is now what all strings between two cuts have in common,
+    which is ``width - 1`` bytes shorter than a whole string.
+    """
+    common = length - width + 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, r["start"], r["n"], r["open"]) for i, asked in enumerate(batch.column(3).to_pylist()) for r in asked]
-            text = {i: batch.column(2)[i].as_py() for i in range(len(batch))}
-            keys = [batch.column(k).to_numpy() for k in (0, 1)]
-            own, begin, open_ = (np.array([r[k] for r in rows]) for k in (0, 1, 3))
-            pieces = ((k, text[i][start:start + n + length - 1]) for k, (i, start, n, _) in enumerate(rows))
-            for data, parts in _chunks(pieces, length):
-                at, piece, offset = _starts(parts, length)
+            doc, content, part, anchor, open_ = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(5))
+            for data, parts in _chunks(list(enumerate(batch.column(5).to_pylist())), length):
+                at, own, offset = _starts(parts, length)
+                start = part[own] + offset
+                cell = (anchor[own] - start) // width
+                cut = np.flatnonzero((np.diff(own) != 0) | (np.diff(cell) != 0)) + 1
+                first, last = np.concatenate([[0], cut]), np.concatenate([cut, [len(at)]]) - 1
+                own, start = own[first], start[first]
+                shared = at[first] + anchor[own] - cell[first] * width - start
+                names = bucket_names(data, length)[length]
                 yield pa.RecordBatch.from_arrays([
-                    *(pa.array(k[own[piece]]) for k in keys), pa.array(begin[piece] + offset),
-                    pa.array(bucket_names(data, length)[length][at].view(np.int64)), pa.array(open_[piece])],
-                    ["doc", "content", "start", "name", "open"])
+                    *(pa.array(x) for x in (doc[own], content[own], part[own], start, last - first + 1, anchor[own], open_[own])),
+                    *(pa.array(x.view(np.int64)) for x in (
+                        bucket_names(data, common)[common][shared], names[at[first]], names[at[last]]))],
+                    [field.split()[0] for field in RUN.split(", ")])
 
-    return docs.mapInArrow(run, "doc long, content long, start long, name long, open boolean")
+    return excerpts.mapInArrow(run, RUN)
 
 
-def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Starts of all byte strings of ``length`` that also start elsewhere, as ranges per text.
+def _compared(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Open runs that are repeated as a whole, and the runs that need refining.
 
-    Buckets with a single run hold nothing repeated and drop out. Runs that are equal as a
-    whole are repeated as a whole. Only where a bucket holds different runs are these
-    refined to single strings, with one run standing for all its copies, so hot passages
-    never multiply. ``docs`` has the key columns and ``text`` as binary. Returns
-    ``doc, content, ranges`` (array of ``start, n``).
+    Buckets with a single run hold nothing repeated and drop out. Where a bucket holds
+    different runs, one of them stands for all its copies, so hot passages never multiply;
+    it is no longer open, as its own strings are known to be repeated.
     """
-    runs = materialize(_runs(docs, length))
     whole = ["bucket", "head", "tail", "n"]
-    blocks = runs.groupBy(*whole).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*KEY, "start")).alias("one"))
+    blocks = runs.groupBy(*whole).agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct(*KEY, "part", "start", "anchor", "open")).alias("one"))
+    blocks = blocks.withColumn("unsettled", F.col("one.open") & (F.col("copies") == 1))
     buckets = blocks.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest"), F.max("copies").alias("most"))
+        F.count(F.lit(1)).alias("kinds"), F.max("copies").alias("most"), F.max("unsettled").alias("any_unsettled"))
     live = materialize(blocks.join(buckets.where("kinds > 1 or most > 1"), "bucket"))
-    copied = runs.join(live.where("copies > 1").select(*whole), whole).select(*KEY, "start", "n")
-
-    asked = (live.where("kinds > 1 and fewest = 1")
-             .select("one.*", "n", (F.col("copies") == 1).alias("open"))
-             .groupBy(*KEY).agg(F.collect_list(F.struct("start", "n", "open")).alias("asked")))
-    strings = materialize(_strings(docs.join(asked, KEY).select(*KEY, "text", "asked"), length))
-    again = strings.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
-    single = strings.where("open").join(again, "name").select(*KEY, "start", F.lit(1).cast("long").alias("n"))
-    return copied.unionByName(single).groupBy(*KEY).agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    copied = runs.where("open").join(live.where("copies > 1").select(*whole), whole).select(*KEY, "start", "n")
+    asked = live.where("kinds > 1 and any_unsettled").select(
+        "one.doc", "one.content", "one.part", "one.start", "n", "one.anchor", F.col("unsettled").alias("open"))
+    return copied, asked
+
+
+def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
+    """Starts of all byte strings of ``length`` that also start elsewhere, as ranges per text.
+
+    Runs that are equal as a whole are repeated as a whole. Only where a bucket holds
+    different runs are these refined to shorter ones, and at last to single strings; the
+    bytes that this takes are cut out of the texts once. ``docs`` has the key columns and
+    ``text`` as binary. Returns ``doc, content, ranges`` (array of ``start, n``).
+    """
+    texts = docs.select(*KEY, F.lit(0).cast("long").alias("part"), "text")
+    runs = materialize(_runs(docs, length))
+    found, asked = _compared(runs)
+    for width in WIDTHS:
+        covered = F.substring("text", (F.col("start") - F.col("part") + 1).cast("int"), (F.col("n") + length - 1).cast("int"))
+        excerpts = materialize(texts.join(asked, [*KEY, "part"]).select(
+            *KEY, F.col("start").alias("part"), "anchor", "open", covered.alias("text")))
+        copied, asked = _compared(materialize(_refined(excerpts, length, width)))
+        found, texts = found.unionByName(copied), excerpts.select(*KEY, "part", "text")
+    return found.groupBy(*KEY).agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
 
 
 def _removed(ranges: list[dict] | None, length: int) -> list[tuple[int, int]]:
