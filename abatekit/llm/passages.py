@@ -151,13 +151,15 @@ def _compared(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     different runs, one of them stands for all its copies, so hot passages never multiply;
     it is no longer open, as its own strings are known to be repeated.
     """
+    shared = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1").select("bucket")
+    runs = materialize(runs.join(shared, "bucket"))
     whole = ["bucket", "head", "tail", "n"]
     blocks = runs.groupBy(*whole).agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct(*KEY, "part", "start", "anchor", "open")).alias("one"))
     blocks = blocks.withColumn("unsettled", F.col("one.open") & (F.col("copies") == 1))
     buckets = blocks.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("kinds"), F.max("copies").alias("most"), F.max("unsettled").alias("any_unsettled"))
-    live = materialize(blocks.join(buckets.where("kinds > 1 or most > 1"), "bucket"))
+        F.count(F.lit(1)).alias("kinds"), F.max("unsettled").alias("any_unsettled"))
+    live = materialize(blocks.join(buckets, "bucket"))
     copied = runs.where("open").join(live.where("copies > 1").select(*whole), whole).select(*KEY, "start", "n")
     asked = live.where("kinds > 1 and any_unsettled").select(
         "one.doc", "one.content", "one.part", "one.start", "n", "one.anchor", F.col("unsettled").alias("open"))
