@@ -94,16 +94,23 @@ def test_repeated_lines(spark, docs):
              (22, lines[1], "", 0, 0), (None, lines[1], None, None, None)]
     table = docs.unionByName(spark.createDataFrame(extra, DOCS))
     occurrences = sorted({(r.doc_id, i, line) for r in table.collect() if r.text is not None and r.doc_id is not None
-                          for i, line in enumerate(r.text.split("\n")) if len(line.split(" ")) >= 5})
-    sets = [(d, i, {tuple(w[k:k + 5]) for k in range(len(w) - 4)}) for d, i, line in occurrences for w in [line.split(" ")]]
+                          for i, line in enumerate(r.text.split("\n")) if line.split()})
+    sets = [(d, i, {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))}) for d, i, line in occurrences for w in [line.split()]]
     want = {(d, i) for n, (d, i, s) in enumerate(sets) if any(len(s & o) >= 0.8 * len(s | o) for _, _, o in sets[:n])}
     got = line_dedup.repeated_lines(table).collect()
-    assert {(r.doc_id, r.line) for r in got} == want and {(21, 0), (21, 2), (22, 0)} <= want
+    assert {(r.doc_id, r.line) for r in got} == want and {(21, 0), (21, 1), (21, 2), (22, 0)} <= want
     kept = {r.doc_id: r for r in line_dedup.without_repeated_lines(table).collect()}
-    assert kept[21].text == lines[2] and kept[21].n_chars == len(lines[2]) and kept[None].text == lines[1]
+    assert kept[21].text == "" and kept[21].n_chars == 0 and kept[None].text == lines[1]
     assert kept[20].text == "\n".join(lines) and kept[3].text is None
 
 
+def test_repeated_lines_of_few_words_or_other_spacing(spark):
+    long = words(12, 14)
+    texts = ["Home\nHome page\n" + long, "Home\n\n \nhome\n Home\tpage\r", long.replace(" ", "\t"), long.replace(" ", "\u00a0 "), "page Home"]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(1, 0, 0, 0, 1.0), (1, 4, 0, 1, 1.0), (2, 0, 0, 2, 1.0), (3, 0, 0, 2, 1.0)}
+
+
 def test_repeated_passages(docs):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[p:p + 400] for _, t in rows for p in range(len(t) - 399))
