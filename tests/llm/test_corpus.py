@@ -222,3 +222,16 @@ def test_leaks(spark):
     want = {(base + i, i) for i in range(8) for base in (1000, 2000)}
     assert found <= want and len(found) >= 0.9 * len(want)
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_of_short_items_in_long_texts(spark):
+    sizes = [1, 2, 3, 5, 7, 8, 9, 10, 12, 15]
+    items = [(n, words(n, 800 + n).upper()) for n in sizes]
+    common = words(3000, 900).split()
+    texts = [(i, " ".join(random.Random(i).choices(common, k=600))) for i in range(60)]
+    held = [(100 + n, f"{texts[n][1]} {item} {texts[n + 1][1]}") for n, item in items]
+    docs = spark.createDataFrame([*texts, *held], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert {(100 + n, n) for n in sizes} <= found
+    padded = {(d, n) for d, text in [*texts, *held] for n, item in items if n < 5 and f" {item.lower()} " in f" {text.lower()} "}
+    assert {(d, n) for d, n in found if n < 5} == padded
