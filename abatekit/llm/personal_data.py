@@ -37,22 +37,23 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda a, d: a + d) % 10 == 0
 
 
-def _valid(kind: Column, match: Column) -> Column:
+def _valid(kind: str, match: Column, digits: Column) -> Column:
     """Whether a match of a kind's pattern is one in form: ranges, lengths and check digits."""
-    digits = F.regexp_replace(match, "[^0-9]", "")
-    parts = F.transform(F.split(match, r"\."), lambda p: F.length(F.ltrim(p, F.lit("0"))) * 1000 + F.coalesce(
-        F.substring(F.ltrim(p, F.lit("0")), 1, 3).try_cast("int"), F.lit(0)) <= 3255)
-    return (F.when(kind == "email", F.lit(True)).when(kind == "ip", F.forall(parts, lambda ok: ok))
-            .when(kind == "card", F.length(digits).between(14, 19) & _luhn(F.substring(digits, 1, 19)))
-            .when(kind == "phone", F.length(digits).between(10, 15)).otherwise(F.lit(False)))
+    if kind == "ip":
+        return F.forall(F.split(match, r"\."), lambda p: F.length(F.ltrim(p, F.lit("0"))) * 1000 + F.coalesce(
+            F.substring(F.ltrim(p, F.lit("0")), 1, 3).try_cast("int"), F.lit(0)) <= 3255)
+    if kind == "card":
+        return F.length(digits).between(14, 19) & _luhn(digits)
+    return F.length(digits).between(10, 15) if kind == "phone" else F.lit(kind == "email")
 
 
 def _found(text: Column, kind: str, pattern: str, hint: str) -> Column:
-    """Matches of a pattern with the lengths needed to place them and the text around them."""
+    """Matches of a pattern, checked in full, with the lengths needed to place them and the text around them."""
     def run(between: Column, matches: Column) -> Column:
         return F.transform(matches, lambda m, i: F.struct(
-            F.lit(kind).alias("kind"), i.alias("i"), F.length(F.get(between, i)).alias("gap"),
-            F.length(m).alias("size"), F.substring(m, 1, 64).alias("match"),
+            F.lit(kind).alias("kind"), i.alias("i"), F.length(F.get(between, i)).alias("gap"), F.length(m).alias("size"),
+            _valid(kind, m, F.regexp_replace(m, "[^0-9]+", "")).alias("valid"),
+            F.length(F.regexp_replace(m, "[^0-9]+", "")).alias("digits"), m.rlike("[^0-9]").alias("grouped"),
             F.right(F.get(between, i), F.lit(24)).alias("before"), F.left(F.get(between, i + 1), F.lit(4)).alias("after")))
 
     return F.when(text.rlike(hint), run(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))))
@@ -69,25 +70,23 @@ def candidates(docs: DataFrame) -> DataFrame:
     rows = texts.select("row", "doc_id", F.explode_outer(F.filter(
         found, lambda c: (c["kind"] != "card") | (c["size"] > 0))).alias("c")).select("row", "doc_id", "c.*")
     upto = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "kind").orderBy("i"))
-    return rows.select("row", "doc_id", "kind", "match", "before", "after", (upto - F.col("size")).alias("start"),
+    return rows.select("row", "doc_id", "kind", "valid", "digits", "grouped", "before", "after", (upto - F.col("size")).alias("start"),
                        upto.alias("end"))
 
 
 def _votes(found: DataFrame) -> DataFrame:
     """Votes of three labelers on each candidate (1 for, -1 against, 0 none) and its shape."""
     kind = F.when(F.col("kind") == "loose", "phone").otherwise(F.col("kind"))
-    valid = (F.col("kind") != "loose") & _valid(F.col("kind"), F.col("match"))
     says = {k: F.col("before").rlike(rf"(?i)(?<!\pL)(?:{words})(?!\pL)[^\pL]*$") for k, words in ANNOUNCED.items()}
     own = F.coalesce(*(F.when(kind == k, says[k]) for k in KINDS))
     other = F.coalesce(*(F.when(kind == k, F.greatest(*(says[o] for o in KINDS if o != k))) for k in KINDS))
     glued = F.col("before").rlike(r"[\pL0-9_=/.\x22-]$") | F.col("after").rlike(r"^[\pL0-9_=/\x22-]")
-    digits = F.length(F.regexp_replace("match", "[^0-9]", ""))
     return found.select(
-        "row", "doc_id", "start", "end", kind.alias("kind"), valid.alias("base"),
-        F.when(valid, 1).when(F.col("kind") == "loose", 0).otherwise(-1).alias("regex"),
+        "row", "doc_id", "start", "end", kind.alias("kind"), F.col("valid").alias("base"),
+        F.when(F.col("valid"), 1).when(F.col("kind") == "loose", 0).otherwise(-1).alias("regex"),
         F.when(own, 1).when(other, -1).otherwise(0).alias("gazetteer"),
         F.when(glued, -1).otherwise(1).alias("context"),
-        F.concat_ws(" ", F.least(digits, F.lit(20)), F.size(F.split("match", "[^0-9]+")) > 1).alias("shape"))
+        F.concat_ws(" ", F.least("digits", F.lit(20)), "grouped").alias("shape"))
 
 
 def fit_votes(cells: list, prior: float = 0.5, steps: int = 50) -> dict[tuple, float]:

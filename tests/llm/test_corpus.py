@@ -180,6 +180,13 @@ def test_personal_data(spark):
     assert got[4] == [("card", 5, 24), ("phone", 49, 66)]
 
 
+def test_all_digits_of_a_wide_phone_match_count(spark):
+    texts = ["+1 (212) 555-0100" + " " * 60 + "2024-01-01", "+1" + "." * 70 + " 212 555 0100"]  # made-up numbers
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans if s.base] for r in personal_data.find_personal_data(table).collect()}
+    assert got == {0: [], 1: [("phone", 0, len(texts[1]))]}
+
+
 def test_votes_learn_from_agreement():
     cell = dict(kind="phone", shape="10 true")
     cells = [cell | dict(regex=1, gazetteer=1, context=1, n=500), cell | dict(regex=-1, gazetteer=0, context=-1, n=800),
