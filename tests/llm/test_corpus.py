@@ -187,6 +187,21 @@ def test_all_digits_of_a_wide_phone_match_count(spark):
     assert got == {0: [], 1: [("phone", 0, len(texts[1]))]}
 
 
+def test_national_phone_numbers(spark):
+    rng = random.Random(8)  # all numbers are made up
+    def digits(*sizes):
+        return [str(rng.randrange(10 ** (n - 1), 10 ** n)) for n in sizes]
+    texts = []
+    for _ in range(30):
+        texts += ["Tél. : 0" + " ".join(digits(1, 2, 2, 2, 2)), "Telefon: 0" + "/".join(digits(2, 8)), "Teléfono " + " ".join(digits(3, 3, 3)),
+                  "call +1 212 555 " + digits(4)[0], "on 2024-01-15 it was 12 000 000", f"page {digits(2)[0]} of {digits(3)[0]}",
+                  "number " + digits(16)[0]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans if not s.base] for r in personal_data.find_personal_data(table).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == ([("phone", re.search("[0-9].*", text)[0])] if i % 7 < 3 else []), text
+
+
 def test_votes_learn_from_agreement():
     cell = dict(kind="phone", shape="10 true")
     cells = [cell | dict(regex=1, gazetteer=1, context=1, n=500), cell | dict(regex=-1, gazetteer=0, context=-1, n=800),
