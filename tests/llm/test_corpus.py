@@ -257,3 +257,12 @@ def test_leaks_of_short_items_in_long_texts(spark):
     assert {(100 + n, n) for n in sizes} <= found
     padded = {(d, n) for d, text in [*texts, *held] for n, item in items if n < 5 and f" {item.lower()} " in f" {text.lower()} "}
     assert {(d, n) for d, n in found if n < 5} == padded
+
+
+def test_latent_space_knows_the_words_of_all_documents(spark):
+    rare = [words(1, 1000 + i) + str(i) for i in range(200)]
+    texts = [*enumerate(rare), *((i, "the same few words") for i in range(200, 4400))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    table = decontamination.latent_space(docs, decontamination.inverse_frequencies(docs))
+    numbers = decontamination.numbered(" ".join(rare), decontamination.WordNumbers())
+    assert abs(table[numbers & decontamination.FEATURES - 1]).max(axis=1).min() > 0
