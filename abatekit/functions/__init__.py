@@ -7,10 +7,9 @@ from abatekit.functions.codes import (
     efficiency_band, keyed_uniform, normal_quantile, round_half_up, to_kilograms,
     OLD_ERA_LAST_YEAR, BANDS,
 )
-from abatekit.functions.lookup import lookup_map
 
 __all__ = [
     "blank_to_null", "chemical_key", "hyphenless_id", "integer_text", "is_sentinel_chemical",
     "efficiency_band", "keyed_uniform", "normal_quantile", "round_half_up", "to_kilograms",
-    "OLD_ERA_LAST_YEAR", "BANDS", "lookup_map",
+    "OLD_ERA_LAST_YEAR", "BANDS",
 ]

@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 MAX_INLINE_ENTRIES = 10_000
 
 
-def bounded_rows(df: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> list:
-    """Collect a dimension table whose size is checked first (at most ``limit`` rows).
-
-    Raises when the table is larger, so a caller never pulls an unbounded table
-    to the driver; such tables must be joined instead.
-    """
+def bounded_rows(df: DataFrame, limit: int | None = None) -> list | None:
+    """Rows of a table that has at most ``limit``; None for a larger one, which must be joined."""
+    limit = MAX_INLINE_ENTRIES if limit is None else limit
     rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"dimension table exceeds {limit} rows; join it instead of inlining it")
-    return rows
+    return rows if len(rows) <= limit else None
 
 
 def _sql_text(value: str) -> str:
@@ -51,6 +46,17 @@ def smallest_by_key(rows: list, key: str, value: str) -> dict:
     return out
 
 
-def lookup_map(df: DataFrame, key: str, value: str, limit: int = MAX_INLINE_ENTRIES) -> Column:
-    """Map literal key -> smallest value for a bounded dimension table."""
-    return literal_map(smallest_by_key(bounded_rows(df.select(key, value), limit), key, value))
+def attach_lookup(df: DataFrame, codes: str, table: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``df`` with a map column ``name`` that holds the entries of ``table`` for the row's own codes.
+
+    ``codes`` is an array column. Its distinct arrays are exploded, meet the table in an
+    equi-join, and come back as one small map each, so neither the table's size nor a
+    frequent array matters. Several values of one key resolve to the smallest; arrays
+    without any entry get null.
+    """
+    entries = (table.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
+               .where("_key IS NOT NULL AND _value IS NOT NULL").groupBy("_key").agg(F.min("_value").alias("_value")))
+    arrays = df.select(F.col(codes).alias("_codes")).where("_codes IS NOT NULL").distinct()
+    maps = (arrays.select("_codes", F.explode(F.array_distinct("_codes")).alias("_key")).join(entries, "_key")
+            .groupBy("_codes").agg(F.map_from_entries(F.collect_list(F.struct("_key", "_value"))).alias(name)))
+    return df.join(maps, F.col(codes) == F.col("_codes"), "left").drop("_codes")

@@ -7,29 +7,41 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abatekit.functions.lookup import bounded_rows, literal_map_sql, smallest_by_key
+from abatekit.functions.lookup import attach_lookup, bounded_rows, literal_map_sql, smallest_by_key
 from abatekit.functions.text import quote_name
 
 
+# Key and value columns of each lookup in the method crosswalk.
+LOOKUPS = {"old_to_new": ("old_code", "new_code"), "new_name": ("new_code", "new_name"),
+           "old_name": ("old_code", "old_name")}
+
+
 @dataclass(frozen=True)
 class Crosswalk:
-    """The (bounded) method crosswalk inlined as three constant maps, kept as SQL text."""
+    """Lookups of the method crosswalk as SQL text that gives a map.
+
+    A crosswalk of a checked size is inlined as constant maps. A larger one is joined:
+    ``attached`` then adds each row's own entries as a map column, which the same SQL
+    text names. Several rows for one code resolve to the smallest target by code point.
+    """
     old_to_new_sql: str
     new_name_sql: str
     old_name_sql: str
+    joined: DataFrame | None = None
 
     @classmethod
     def of(cls, crosswalk: DataFrame) -> "Crosswalk":
-        """Read the crosswalk once (size-checked) and inline it as three constant maps.
-
-        Several rows for one code resolve to the smallest target by code point.
-        """
         rows = bounded_rows(crosswalk.select("old_code", "new_code", "new_name", "old_name"))
-        return cls(
-            old_to_new_sql=literal_map_sql(smallest_by_key(rows, "old_code", "new_code")),
-            new_name_sql=literal_map_sql(smallest_by_key(rows, "new_code", "new_name")),
-            old_name_sql=literal_map_sql(smallest_by_key(rows, "old_code", "old_name")),
-        )
+        if rows is None:
+            return cls(*(f"_{name}" for name in LOOKUPS), joined=crosswalk)
+        return cls(*(literal_map_sql(smallest_by_key(rows, *columns)) for columns in LOOKUPS.values()))
+
+    def attached(self, df: DataFrame, **chains: str) -> DataFrame:
+        """``df`` ready for lookups: ``chains`` names the chain column that each lookup reads."""
+        if self.joined is not None:
+            for name, chain in chains.items():
+                df = attach_lookup(df, chain, self.joined, *LOOKUPS[name], f"_{name}")
+        return df
 
     @property
     def old_to_new(self) -> Column:

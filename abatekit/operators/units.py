@@ -92,7 +92,7 @@ def _common_checks_sql() -> list[tuple[str, str]]:
 
 def treatment_candidates(waste_streams: DataFrame, cw: Crosswalk) -> DataFrame:
     """Every filled stream as a treatment unit candidate with its first failing check."""
-    s = stream_records(normalise_ids(waste_streams))
+    s = cw.attached(stream_records(normalise_ids(waste_streams)), old_to_new="methods")
     conc = "(CASE WHEN isnan(try_cast(concentration AS DOUBLE)) THEN NULL ELSE try_cast(concentration AS DOUBLE) END)"
     eff_ok = "(raw_efficiency IS NOT NULL AND NOT isnan(raw_efficiency))"
     s = s.selectExpr(
@@ -125,14 +125,15 @@ def treatment_candidates(waste_streams: DataFrame, cw: Crosswalk) -> DataFrame:
 def slot_candidates(release_reports: DataFrame, cw: Crosswalk) -> DataFrame:
     """Every filled energy-recovery and recycling slot as a unit candidate."""
     header = ("facility_id", "naics", "chemical_name", "classification", "is_metal")
-    s = method_slot_rows(normalise_ids(release_reports), extra=header)
+    s = method_slot_rows(normalise_ids(release_reports), extra=header).withColumn("reported_chain", F.array("code"))
+    s = cw.attached(s, old_to_new="reported_chain")
     # A slot holds one code: its new-era code is a direct lookup (old era: known
     # codes only; new era: a retired old code is replaced, any other code kept).
     m = cw.old_to_new_sql
     s = s.selectExpr(
         "report_id", "activity", "slot", "year", "facility_id", "naics", "chemical_id",
         "chemical_name", "classification", "is_metal",
-        "CAST(NULL AS STRING) AS phase", "array(code) AS reported_chain",
+        "CAST(NULL AS STRING) AS phase", "reported_chain",
         f"CASE WHEN {OLD} THEN array(code) END AS old_chain",
         f"CASE WHEN {OLD} THEN array_compact(array(({m})[code])) "
         f"ELSE array(coalesce(({m})[code], code)) END AS new_chain",
@@ -159,7 +160,7 @@ def distinct_uses(chemical_uses: DataFrame) -> DataFrame:
 
 def finish_units(passed: DataFrame, uses: DataFrame, cw: Crosswalk) -> DataFrame:
     """Attach use flags (inner join on the report key) and method names."""
-    joined = passed.join(uses, list(REPORT_KEY), "inner")
+    joined = cw.attached(passed.join(uses, list(REPORT_KEY), "inner"), old_name="old_chain", new_name="new_chain")
     return joined.select(
         *[c for c in UNIT_COLUMNS if c not in ("old_names", "new_names")],
         chain_names("old_chain", cw.old_name_sql).alias("old_names"),

@@ -66,7 +66,8 @@ def _with_methods(spark: SparkSession, root: str, old: bool) -> tuple[DataFrame,
     t = Inputs(spark, root)
     s = reshape.stream_rows(t.waste_streams).where(F.col("methods").isNotNull())
     era = reshape.is_old_era() if old else ~reshape.is_old_era()
-    return s.where(era), Crosswalk.of(t.method_crosswalk)
+    cw = Crosswalk.of(t.method_crosswalk)
+    return cw.attached(s.where(era), old_to_new="methods"), cw
 
 
 def recoded_chains(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +92,7 @@ def chain_names(spark: SparkSession, root: str) -> DataFrame:
     old = recoded_chains(spark, root)
     new = straggler_recode(spark, root).select("report_id", "stream", "new_chain",
                                                F.lit(None).cast("array<string>").alias("old_chain"))
-    both = old.unionByName(new)
+    both = cw.attached(old.unionByName(new), new_name="new_chain", old_name="old_chain")
     return both.select(
         "report_id", "stream",
         chains.chain_text(chains.chain_names("new_chain", cw.new_name_sql)).alias("new_names_text"),
