@@ -3,24 +3,37 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from abatekit.session import work_dir
 from abatekit.sources.tables import read_table
 
 
+YEARLY_REPORTS = ("release_reports", "waste_streams")
+
+
 @dataclass
 class Inputs:
-    """Lazy scans of the tables under ``root`` (``<root>/<name>.parquet``)."""
+    """Lazy scans of the tables under ``root`` (``<root>/<name>.parquet``).
+
+    With ``years``, the yearly reports are limited to these. Use flags aren't, as units
+    find theirs by report id.
+    """
     spark: SparkSession
     root: str
+    years: Collection[int] | None = None
     _cache: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            table = read_table(self.spark, self.root, name)
+            if self.years is not None and name in YEARLY_REPORTS:
+                table = table.where(F.col("year").isin(*self.years))
+            self._cache[name] = table
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

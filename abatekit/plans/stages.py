@@ -7,6 +7,8 @@ checkpoint in the shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -304,9 +306,8 @@ def imputed_table(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
 
 # --------------------------------------------------------------------------- stage E
 
-def _single_flows(spark: SparkSession, root: str, activities: tuple[str, ...]) -> DataFrame:
+def _single_flows(t: Inputs, activities: tuple[str, ...]) -> DataFrame:
     from abatekit.operators.flows import activity_flows
-    t = Inputs(spark, root)
     single = reshape.single_method_reports(t.waste_streams, t.release_reports)
     single = (units.normalise_ids(single.withColumn("chemical_id", F.lit(None).cast("string")))
               .drop("chemical_id")
@@ -317,7 +318,7 @@ def _single_flows(spark: SparkSession, root: str, activities: tuple[str, ...]) -
 def treatment_waste_feed(spark: SparkSession, root: str, n_bins: int = 10) -> DataFrame:
     """Waste fed to each old-era treatment unit as an interval, binned on a log scale per year."""
     from abatekit.operators.flows import log_bins, match_flows_to_units, waste_interval
-    flows = _single_flows(spark, root, (reshape.TREATMENT,))
+    flows = _single_flows(Inputs(spark, root), (reshape.TREATMENT,))
     u = build_units(spark, root).where((F.col("activity") == reshape.TREATMENT)
                                        & (F.col("year") <= OLD_ERA_LAST_YEAR))
     paired = waste_interval(match_flows_to_units(flows, u))
@@ -328,10 +329,10 @@ def treatment_waste_feed(spark: SparkSession, root: str, n_bins: int = 10) -> Da
 
 
 def waste_flows(spark: SparkSession, root: str, n_bins: int = 10, seed: int = DEFAULT_SEED,
-                imputed: DataFrame | None = None) -> DataFrame:
-    """Stage E: waste entering each old-era unit of every activity, binned per year."""
+                imputed: DataFrame | None = None, years: Collection[int] | None = None) -> DataFrame:
+    """Stage E: waste entering each old-era unit of every activity, binned per year (of ``years`` only, if given)."""
     from abatekit.operators.flows import log_bins, match_flows_to_units, waste_interval
-    flows = _single_flows(spark, root, (reshape.TREATMENT, reshape.RECYCLING, reshape.ENERGY))
+    flows = _single_flows(Inputs(spark, root, years), (reshape.TREATMENT, reshape.RECYCLING, reshape.ENERGY))
     u = imputed if imputed is not None else imputed_table(spark, root, seed, OLD_ERA_LAST_YEAR)
     u = u.where(F.col("year") <= OLD_ERA_LAST_YEAR)
     paired = waste_interval(match_flows_to_units(flows, u))

@@ -6,19 +6,32 @@ from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from abatekit.sources.text import list_files, read_lines
 
 COMMIT_DIR = "_committed"
 
 
-def write_year_partitions(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by year, replacing exactly the years it holds.
+def write_year_partitions(df: DataFrame, path: str, fmt: str = "parquet", years: Iterable[int] = ()) -> None:
+    """Write ``df`` partitioned by year, replacing exactly the years it holds and ``years``.
 
-    Dynamic partition overwrite: years absent from ``df`` keep their files.
+    Dynamic partition overwrite: other years keep their files. So does a year of ``years``
+    that ``df`` has no rows of; as its files are still those from before the write, it is
+    recognised and replaced by an empty partition.
     """
+    spark, path = df.sparkSession, path.rstrip("/")
+    before = set(list_files(spark, f"{path}/year=*/*"))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").format(fmt).save(path))
+    after = set(list_files(spark, f"{path}/year=*/*"))
+    asked = {f"{path}/year={y}" for y in years}
+    empty = sorted({f"{path}/{p.rsplit('/', 2)[1]}" for p in before & after} & asked)
+    if not after:  # a table without any rows still needs a schema
+        empty = sorted(asked)[:1]
+    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name != "year"]))
+    for folder in empty:
+        nothing.write.mode("overwrite").format(fmt).save(folder)
 
 
 def read_year_range(spark: SparkSession, path: str, first: int, last: int) -> DataFrame:
@@ -58,7 +71,7 @@ def run_years(spark: SparkSession, build: Callable[[list[int]], DataFrame], path
     """
     todo = sorted(set(years) - committed_years(spark, path))
     if todo:
-        write_year_partitions(build(todo).where(F.col("year").isin(*todo)), path)
+        write_year_partitions(build(todo).where(F.col("year").isin(*todo)), path, years=todo)
         mark_committed(spark, path, todo)
     return todo
 
