@@ -107,3 +107,24 @@ def industry_tier_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
                  & F.col("year").isNotNull()).distinct())
     return (lk.join(rk, ["year", "chemical_id"])
             .select(*keys, "donor_naics", naics_tier("naics", "donor_naics").alias("tier")))
+
+
+def closest_codes(industries: DataFrame, codes: DataFrame, least: int = 2, within: tuple[str, ...] = ()) -> DataFrame:
+    """For each industry the code closest to it: its own, else one with the most leading characters in common.
+
+    ``industries`` has ``naics``; ``codes`` has ``code`` and the columns ``within``, and is
+    searched for each of their values on its own. At least ``least`` characters must agree;
+    the shortest code wins, then the lowest. Industries without such a code are absent.
+    Both sides meet on their leading characters, so this is an equi-join. Returns
+    ``within``, ``naics``, ``code`` and ``shared`` (characters, 7 for the own code).
+    """
+    def keyed(df: DataFrame, code: str) -> DataFrame:
+        starts = F.transform(F.sequence(F.lit(least), F.greatest(F.length(code), F.lit(least))),
+                             lambda k: F.struct(k.alias("shared"), F.left(code, k).alias("start")))
+        own = F.array(F.struct(F.lit(7).alias("shared"), F.col(code).alias("start")))
+        return df.distinct().select("*", F.explode(F.concat(own, starts)).alias("_k")).select("*", "_k.*").drop("_k")
+
+    met = keyed(industries.select("naics"), "naics").join(keyed(codes.select(*within, "code"), "code"), ["shared", "start"])
+    best = F.struct(-F.col("shared"), F.length("code"), F.col("code"))
+    return (met.groupBy(*within, "naics").agg(F.min_by(F.struct("code", "shared"), best).alias("_b"))
+            .select(*within, "naics", "_b.*"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from abatekit.operators import costs, sampling
+from abatekit.operators.units import manufacturing
 from abatekit.plans.inputs import Inputs, materialize
 from abatekit.plans.stages import DEFAULT_SEED, imputed_table, waste_flows
 
@@ -56,8 +57,8 @@ def establishment_sample(spark: SparkSession, root: str, n: int = sampling.SAMPL
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """The seeded weighted establishment sample that feeds cost estimation."""
     industries = nearest_industry_share(spark, root).where("p_industry IS NOT NULL")
-    establishments = disaggregate_industry(spark, root, seed).join(
-        industries.select("naics"), "naics", "left_semi")
+    frame = sampling.industry_frame(frame_counts(spark, root), industry_size_moments(spark, root))
+    establishments = sampling.disaggregate_industry(frame.join(industries.select("naics"), "naics", "left_semi"), seed)
     return sampling.sample_two_stage(establishments, industries, n=n, seed=seed)
 
 
@@ -82,12 +83,14 @@ def rollup_descendants(spark: SparkSession, root: str, seed: int = DEFAULT_SEED)
 
 def thin_by_probability(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Establishments kept per cost cell with probability activity x medium x size score."""
-    return costs.thin_by_probability(_members(spark, root, seed), cost_cells(spark, root), seed)
+    return costs.thin_by_probability(_members(spark, root, seed), cost_cells(spark, root))
 
 
 def ancestor_fallback(spark: SparkSession, root: str) -> DataFrame:
-    """Cost cells lacking both shares filled from the closest shorter code."""
-    return costs.ancestor_fallback(cost_cells(spark, root))
+    """Cost cells of reporting and sampled industries that the survey lacks, filled from the closest code."""
+    industries = frame_counts(spark, root).select("naics").unionByName(
+        onsite_share(spark, root).select("naics").where(manufacturing())).distinct()
+    return costs.ancestor_fallback(industries, cost_cells(spark, root))
 
 
 def flow_profile(spark: SparkSession, root: str, year: int = COST_YEAR, seed: int = DEFAULT_SEED,
@@ -104,17 +107,21 @@ def cost_cell_profiles(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
                                     onsite_share(spark, root), cost_cells(spark, root))
 
 
+def _allocated(spark: SparkSession, root: str, seed: int, flows: DataFrame | None, members: DataFrame) -> DataFrame:
+    kept = costs.thin_by_probability(members, cost_cells(spark, root))
+    profile = materialize(flow_profile(spark, root, seed=seed, flows=flows))
+    return costs.allocate_shipments(kept, costs.profile_cells(profile, onsite_share(spark, root), members))
+
+
 def allocate_shipments(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
                        flows: DataFrame | None = None) -> DataFrame:
     """Each kept establishment's shipments split over its surviving cost cells."""
-    kept = thin_by_probability(spark, root, seed)
-    return costs.allocate_shipments(kept, cost_cell_profiles(spark, root, seed, flows))
+    return _allocated(spark, root, seed, flows, materialize(_members(spark, root, seed)))
 
 
 def abatement_costs(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
                     flows: DataFrame | None = None) -> DataFrame:
     """Stage G: operating and capital abatement cost per kilogram with a 95% interval."""
     members = materialize(_members(spark, root, seed))
-    kept = costs.thin_by_probability(members, cost_cells(spark, root), seed)
-    allocated = costs.allocate_shipments(kept, cost_cell_profiles(spark, root, seed, flows))
+    allocated = _allocated(spark, root, seed, flows, members)
     return costs.abatement_costs(allocated, survey_cost_shares(spark, root), members)
