@@ -8,11 +8,10 @@ efficiency down.
 
 The work is per report and independent, so it runs inside ``mapInPandas``
 over the partitions Spark already has; each row carries its own flows.
-Enumeration is exact: up to ``FULL_ENUMERATION`` flows every subset sum is
-materialised and sorted; above that the flows are split in two halves
-(meet in the middle), order statistics are found by counting pairs and the
-moments are summed over the pair grid in bounded chunks.  The estimator keeps
-the extremes exact and samples seeded random subsets for the rest.
+Up to ``FULL_ENUMERATION`` flows every subset sum is materialised and sorted.
+Above that the moments come from an integral with one factor per flow, and the
+quartiles from counting pairs of sums of two halves of the flows.  The estimator
+takes only the quartiles from seeded random subsets.
 """
 
 from __future__ import annotations
@@ -33,8 +32,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Flow counts up to this are enumerated directly (2^k sums in memory).
 FULL_ENUMERATION = 20
-# Pair-grid chunk for the meet-in-the-middle moments (values per numpy block).
-_CHUNK = 1 << 22
+# Reports with more flows get estimated quartiles: the sums of half their flows fill too much memory.
+MOST_HALVED = 42
+# Step of the logarithm of t in the integrals of the moments.
+STEP = 0.05
 # Subsets drawn per report by the estimator.
 SAMPLE_SUBSETS = 200_000
 
@@ -59,76 +60,73 @@ def _exact_small(r: float, flows: np.ndarray) -> tuple:
     return q1, q2, q3, mean, eff.std() / mean
 
 
-def _kth_smallest(a: np.ndarray, b: np.ndarray, rank: int) -> float:
-    """The rank-th (0-based) smallest of all pairwise sums a_i + b_j (b sorted)."""
-    lo, hi = a.min() + b[0], a.max() + b[-1]
-    if lo == hi:
-        return float(lo)
+def subset_moments(r: float, flows: np.ndarray) -> tuple[float, float]:
+    """Mean and population CV of the efficiencies of all non-empty subsets, without visiting them.
 
-    def count_le(x):
-        return int(np.searchsorted(b, x - a, side="right").sum())
-
-    if count_le(lo) >= rank + 1:
-        return float(lo)
-    # Bisection on the value; the answer is the smallest sum with count_le >= rank + 1.
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if mid <= lo or mid >= hi:
-            break
-        if count_le(mid) >= rank + 1:
+    1/(r+S) is the integral of exp(-(r+S)t) over t > 0, and the average of exp(-S*t) over all
+    subsets is a product with one factor per flow. With t = exp(u) the integrand is smooth and
+    dies out on both sides, so equal steps of u give it to nearly full precision, however
+    uneven the flows are. The squares need one more factor t.
+    """
+    largest = r + flows.sum()
+    u = np.arange(np.log(1e-18 / largest), np.log(750.0 / r) + STEP, STEP)
+    t = np.exp(u)
+    subsets = 2.0 ** len(flows)
+    log_sums = np.log1p(np.exp(-np.outer(t, flows))).sum(axis=1) - np.log(subsets)
+    others = np.exp(-r * t) * (np.exp(log_sums) - 1.0 / subsets)  # without the empty subset
+    share = subsets / (subsets - 1.0)
+    mean = 100.0 * r * share * STEP * (others * t).sum()
+    square = (100.0 * r) ** 2 * share * STEP * (others * t * t).sum()
+    return mean, np.sqrt(max(square - mean * mean, 0.0)) / mean
+
+
+def _two_sums(a: np.ndarray, b: np.ndarray, rank: int) -> tuple[float, float]:
+    """The sums a_i + b_j of 0-based ``rank`` and ``rank + 1`` in ascending order (a, b sorted)."""
+    down = a[::-1]  # so that successive lookups in b go the same way
+
+    def upto(x: float) -> np.ndarray:
+        return np.searchsorted(b, x - down, side="right")
+
+    lo, hi = a[0] + b[0], a[-1] + b[-1]
+    if upto(lo).sum() > rank:
+        hi = lo
+    while lo < (mid := (lo + hi) / 2.0) < hi:
+        if upto(mid).sum() > rank:
             hi = mid
         else:
             lo = mid
-    # Snap to the nearest actual pair sum at or above lo.
-    idx = np.searchsorted(b, hi - a, side="right") - 1
-    ok = idx >= 0
-    return float(np.max(a[ok] + b[idx[ok]]))
+    n = upto(hi)
+    own = float((down[n > 0] + b[n[n > 0] - 1]).max())
+    if n.sum() > rank + 1 or n.sum() == len(a) * len(b):
+        return own, own
+    more = n < len(b)
+    return own, float((down[more] + b[n[more]]).min())
 
 
 def _exact_large(r: float, flows: np.ndarray) -> tuple:
-    k = len(flows)
-    half = k // 2
-    a = _subset_sums(flows[:half])
-    b = np.sort(_subset_sums(flows[half:]))
-    n = (1 << k) - 1
-    # Moments over all pairs minus the empty subset (efficiency 100).
-    total = total2 = 0.0
-    step = max(1, _CHUNK // len(b))
-    for i in range(0, len(a), step):
-        block = _efficiency(r, a[i:i + step, None] + b[None, :])
-        total += float(block.sum())
-        total2 += float((block * block).sum())
-    total -= 100.0
-    total2 -= 10000.0
-    mean = total / n
-    var = max(total2 / n - mean * mean, 0.0)
-
-    # Efficiency ascends as the subset sum descends.  Non-empty sums are the
-    # full multiset without its smallest element (the empty sum 0).
-    def eff_at(pos: int) -> float:
-        s = _kth_smallest(a, b, (n - 1 - pos) + 1)
-        return _efficiency(r, s)
-
+    """Quartiles from the sums of two halves of the flows, moments by integration."""
+    half = len(flows) // 2
+    a, b = np.sort(_subset_sums(flows[:half])), np.sort(_subset_sums(flows[half:]))
+    n = (1 << len(flows)) - 1
     qs = []
     for p in (0.25, 0.5, 0.75):
-        h = (n - 1) * p
-        lo = int(np.floor(h))
-        frac = h - lo
-        e_lo = eff_at(lo)
-        e_hi = eff_at(min(lo + 1, n - 1)) if frac > 0 else e_lo
-        qs.append(e_lo + frac * (e_hi - e_lo))
-    return qs[0], qs[1], qs[2], mean, np.sqrt(var) / mean
+        # Efficiency ascends as the sum descends; the smallest sum, 0, is the empty subset.
+        at = int(np.floor((n - 1) * p))
+        if at == n - 1:
+            qs.append(_efficiency(r, _two_sums(a, b, 1)[0]))
+            continue
+        below, above = (_efficiency(r, s) for s in _two_sums(a, b, n - at - 1)[::-1])
+        qs.append(below + ((n - 1) * p - at) * (above - below))
+    return *qs, *subset_moments(r, flows)
 
 
 def exact_stats(r: float, flows) -> tuple:
-    """(min, q1, q2, q3, max, mean, cv) over every non-empty subset, exactly."""
+    """(min, q1, q2, q3, max, mean, cv) over every non-empty subset, for up to ``MOST_HALVED`` flows."""
     flows = np.asarray(flows, dtype=float)
     eff_min = _efficiency(r, flows.sum())
     eff_max = _efficiency(r, flows.min())
-    if len(flows) <= FULL_ENUMERATION:
-        q1, q2, q3, mean, cv = _exact_small(r, flows)
-    else:
-        q1, q2, q3, mean, cv = _exact_large(r, flows)
+    quartiles_and_moments = _exact_small if len(flows) <= FULL_ENUMERATION else _exact_large
+    q1, q2, q3, mean, cv = quartiles_and_moments(r, flows)
     return eff_min, q1, q2, q3, eff_max, mean, cv
 
 
@@ -139,7 +137,7 @@ def _report_rng(seed: int, report_id: str) -> np.random.Generator:
 
 def estimated_stats(r: float, flows, report_id: str, seed: int,
                     draws: int = SAMPLE_SUBSETS) -> tuple:
-    """Extremes exact, the rest from seeded uniformly random non-empty subsets."""
+    """Quartiles from seeded uniformly random non-empty subsets; extremes and moments exact."""
     flows = np.asarray(flows, dtype=float)
     eff_min = _efficiency(r, flows.sum())
     eff_max = _efficiency(r, flows.min())
@@ -149,8 +147,7 @@ def estimated_stats(r: float, flows, report_id: str, seed: int,
     sums = sums[pick.any(axis=1)]
     eff = _efficiency(r, sums)
     q1, q2, q3 = np.quantile(eff, [0.25, 0.5, 0.75])
-    mean = eff.mean()
-    return eff_min, q1, q2, q3, eff_max, mean, eff.std() / mean
+    return eff_min, q1, q2, q3, eff_max, *subset_moments(r, flows)
 
 
 STAT_NAMES = ("eff_min", "q1", "q2", "q3", "eff_max", "eff_mean", "cv")
@@ -162,7 +159,7 @@ def _stats_batches(cap: int | None, seed: int, keep: list[str]):
             rows = []
             for rid, r, flows in zip(pdf["report_id"], pdf["recycled"], pdf["flows"]):
                 flows = np.asarray(flows, dtype=float)
-                if cap is None or len(flows) <= cap:
+                if len(flows) <= (MOST_HALVED if cap is None else cap):
                     stats, exact = exact_stats(float(r), flows), True
                 else:
                     stats, exact = estimated_stats(float(r), flows, str(rid), seed), False
@@ -177,8 +174,9 @@ def subset_efficiency_stats(reports: DataFrame, cap: int | None = None, seed: in
 
     Input rows carry ``report_id``, ``recycled`` and a ``flows`` array; every
     other column passes through unchanged, so no join is needed afterwards.
-    ``cap=None`` enumerates every report exactly.  With a cap, reports with more
-    flows keep exact extremes and estimate the rest from seeded random subsets;
+    ``cap=None`` is exact for reports of up to ``MOST_HALVED`` flows.  Reports with more
+    flows than that or a cap keep exact extremes, mean and CV and estimate the quartiles
+    from seeded random subsets;
     the seed and the report id fix the draws, so results do not depend on
     partitioning.
     """
