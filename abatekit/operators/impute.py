@@ -131,12 +131,19 @@ def _recipient_groups(keys: DataFrame, chosen_tier: str | None = None) -> DataFr
     return u.withColumnRenamed("u_tier", "tier").withColumnRenamed("u_parent", "parent")
 
 
-def _exact_tier_candidates(keys: DataFrame, cell_tops: DataFrame, on: list[str] = (),
-                           chosen_tier: str | None = None) -> DataFrame:
-    """Join recipient keys to pre-reduced donor groups of every (or the chosen) exact tier."""
-    u = _recipient_groups(keys, chosen_tier)
-    j = u.join(cell_tops, ["year", "chemical_id", "tier", "parent", *on])
-    return j.where(exact_tier_match("u_child", "child", "tier"))
+def _by_tier_group(keys: DataFrame, donor_groups: DataFrame, *aggregates: Column) -> DataFrame:
+    """``aggregates`` over the donors at each key's chosen exact tier, keys without donors left out.
+
+    Keys that differ only in the rest of their industry code have the same donors. They
+    share one group, so joined rows grow with the groups, not with the keys.
+    """
+    placed = _recipient_groups(keys, "chosen_tier")
+    group = ["year", "chemical_id", "tier", "parent", "u_child", "phase"]
+    shared = (placed.select(*group).distinct()
+              .join(donor_groups, ["year", "chemical_id", "tier", "parent"])
+              .where(exact_tier_match("u_child", "child", "tier"))
+              .groupBy(*group).agg(*aggregates))
+    return placed.join(shared, group).drop("tier", "parent", "u_child")
 
 
 def _exact_tier_best(keys: DataFrame, cell_tops: DataFrame, by: list[str], on: list[str] = (),
@@ -270,10 +277,11 @@ def energy_efficiency_keys(keys: DataFrame, donors: DataFrame) -> DataFrame:
               .groupBy("year", "chemical_id", "tier", "parent", "child", F.col("phase").alias("d_phase"),
                        "efficiency")
               .agg(F.sum("n").alias("n")))
-    in_tier = (_exact_tier_candidates(keys, groups, chosen_tier="chosen_tier").groupBy(*ATTRIBUTE_KEY).agg(
+    in_tier = _by_tier_group(
+        keys, groups,
         F.percentile(F.when(F.col("d_phase") == F.col("phase"), F.col("efficiency")), 0.5, F.col("n"))
         .alias("m_tier_phase"),
-        F.percentile("efficiency", 0.5, F.col("n")).alias("m_tier")))
+        F.percentile("efficiency", 0.5, F.col("n")).alias("m_tier"))
     by_phase = ideal.groupBy("year", "chemical_id", "phase").agg(
         F.percentile("efficiency", 0.5).alias("m_phase"))
     by_all = ideal.groupBy("year", "chemical_id").agg(F.percentile("efficiency", 0.5).alias("m_all"))
@@ -301,11 +309,12 @@ def energy_band_keys(keys: DataFrame, donors: DataFrame) -> DataFrame:
               .groupBy("year", "chemical_id", "tier", "parent", "child", F.col("phase").alias("d_phase"))
               .agg(F.sum("n").alias("donors"), best_cell.alias("best")))
     same_phase = F.col("d_phase") == F.col("phase")
-    in_tier = (_exact_tier_candidates(keys, groups, chosen_tier="chosen_tier").groupBy(*ATTRIBUTE_KEY).agg(
+    in_tier = _by_tier_group(
+        keys, groups,
         F.sum(F.when(same_phase, F.col("donors"))).alias("n_tier_phase"),
         F.min(F.when(same_phase, F.col("best"))).alias("b_tier_phase"),
         F.sum("donors").alias("n_tier"),
-        F.min("best").alias("b_tier")))
+        F.min("best").alias("b_tier"))
     by_phase = cells.groupBy("year", "chemical_id", "phase").agg(
         F.sum("n").alias("n_phase"), best_cell.alias("b_phase"))
     by_all = cells.groupBy("year", "chemical_id").agg(F.sum("n").alias("n_all"), best_cell.alias("b_all"))

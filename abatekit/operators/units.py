@@ -158,6 +158,14 @@ def distinct_uses(chemical_uses: DataFrame) -> DataFrame:
             .distinct())
 
 
+def uses_by_report(chemical_uses: DataFrame) -> DataFrame:
+    """One row of use flags per report; where its rows differ, a use counts if any of them states it."""
+    return (normalise_ids(chemical_uses)
+            .where(F.col("report_id").isNotNull() & F.col("chemical_id").isNotNull()
+                   & F.col("facility_id").isNotNull())
+            .groupBy(*REPORT_KEY).agg(*(F.bool_or(flag).alias(flag) for flag in USE_FLAGS)))
+
+
 def finish_units(passed: DataFrame, uses: DataFrame, cw: Crosswalk) -> DataFrame:
     """Attach use flags (inner join on the report key) and method names."""
     joined = cw.attached(passed.join(uses, list(REPORT_KEY), "inner"), old_name="old_chain", new_name="new_chain")
@@ -173,7 +181,7 @@ def build_units(waste_streams: DataFrame, release_reports: DataFrame, chemical_u
     """Stage A: the long table of abatement units of both eras."""
     cw = Crosswalk.of(crosswalk)
     cands = unit_candidates(waste_streams, release_reports, cw)
-    return finish_units(cands.where(F.col("reason").isNull()), distinct_uses(chemical_uses), cw)
+    return finish_units(cands.where(F.col("reason").isNull()), uses_by_report(chemical_uses), cw)
 
 
 def unit_rejects(waste_streams: DataFrame, release_reports: DataFrame, chemical_uses: DataFrame,
@@ -181,7 +189,7 @@ def unit_rejects(waste_streams: DataFrame, release_reports: DataFrame, chemical_
     """Every candidate that ``build_units`` drops, with the first check it fails."""
     cands = unit_candidates(waste_streams, release_reports, Crosswalk.of(crosswalk))
     failed = cands.where(F.col("reason").isNotNull())
-    keys = distinct_uses(chemical_uses).select(*REPORT_KEY).distinct()
+    keys = uses_by_report(chemical_uses).select(*REPORT_KEY)
     unmatched = (cands.where(F.col("reason").isNull())
                  .join(keys, list(REPORT_KEY), "left_anti")
                  .withColumn("reason", F.lit("no_use_match")))

@@ -67,9 +67,14 @@ WITH maps AS (
     WHERE ok AND coalesce(chemical_id NOT IN ('MIXTURE', 'TRD SECRT'), true) AND len(new_chain) > 0
       AND coalesce(regexp_matches(naics, '^3[123]'), false)
 ), uses AS (
-    SELECT DISTINCT facility_id, CASE WHEN regexp_matches(report_id, '^[0-9]+(\.0*)?$') THEN coalesce(nullif(ltrim(regexp_replace(report_id, '\.0*$', ''), '0'), ''), '0') ELSE report_id END AS report_id, CASE WHEN regexp_matches(CASE WHEN trim(chemical_id) = '' OR chemical_id = 'NA' THEN NULL ELSE chemical_id END, '^[0-9]+$') THEN coalesce(nullif(ltrim(CASE WHEN trim(chemical_id) = '' OR chemical_id = 'NA' THEN NULL ELSE chemical_id END, '0'), ''), '0') ELSE CASE WHEN trim(chemical_id) = '' OR chemical_id = 'NA' THEN NULL ELSE chemical_id END END AS chemical_id,
-           produced, imported, onsite_use, sold, byproduct, manufactured_impurity, reactant, formulation_component, article_component, repackaged, process_impurity, recycled, processing_aid, manufacturing_aid, ancillary_use
+    SELECT facility_id, CASE WHEN regexp_matches(report_id, '^[0-9]+(\.0*)?$') THEN coalesce(nullif(ltrim(regexp_replace(report_id, '\.0*$', ''), '0'), ''), '0') ELSE report_id END AS report_id, CASE WHEN regexp_matches(CASE WHEN trim(chemical_id) = '' OR chemical_id = 'NA' THEN NULL ELSE chemical_id END, '^[0-9]+$') THEN coalesce(nullif(ltrim(CASE WHEN trim(chemical_id) = '' OR chemical_id = 'NA' THEN NULL ELSE chemical_id END, '0'), ''), '0') ELSE CASE WHEN trim(chemical_id) = '' OR chemical_id = 'NA' THEN NULL ELSE chemical_id END END AS chemical_id,
+           bool_or(produced) AS produced, bool_or(imported) AS imported, bool_or(onsite_use) AS onsite_use,
+           bool_or(sold) AS sold, bool_or(byproduct) AS byproduct, bool_or(manufactured_impurity) AS manufactured_impurity,
+           bool_or(reactant) AS reactant, bool_or(formulation_component) AS formulation_component, bool_or(article_component) AS article_component,
+           bool_or(repackaged) AS repackaged, bool_or(process_impurity) AS process_impurity, bool_or(recycled) AS recycled,
+           bool_or(processing_aid) AS processing_aid, bool_or(manufacturing_aid) AS manufacturing_aid, bool_or(ancillary_use) AS ancillary_use
     FROM chemical_uses
+    GROUP BY 1, 2, 3
 )
 SELECT p.report_id, p.activity, p.slot::INTEGER AS slot, p.year, p.facility_id, p.naics, p.chemical_id,
        p.chemical_name, p.classification, p.is_metal, u.produced, u.imported, u.onsite_use, u.sold, u.byproduct, u.manufactured_impurity, u.reactant, u.formulation_component, u.article_component, u.repackaged, u.process_impurity, u.recycled, u.processing_aid, u.manufacturing_aid, u.ancillary_use, p.phase,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from abatekit.sources.text import list_files, read_lines
+from abatekit.sources.text import line_numbers, list_files, read_lines
 
 COMMIT_DIR = "_committed"
 
@@ -90,10 +90,10 @@ def export_year_files(df: DataFrame, path: str, order: list, header: bool = True
 def read_year_files(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """Exported year files read back, each row with its position (from 1) inside its file.
 
-    Lines are numbered exactly (see ``read_lines``) and parsed with ``from_csv``.
+    Lines are numbered exactly (see ``line_numbers``) and parsed with ``from_csv``.
     """
     lines = read_lines(spark, f"{path.rstrip('/')}/year=*/*.csv")
-    data = lines.where(F.col("line_number") > 1)
+    data = line_numbers(lines, lines).where(F.col("line_number") > 1)
     parsed = F.from_csv(F.col("line"), schema_ddl, {"escape": '"'})
     return data.select(
         F.regexp_extract("file", r"year=([0-9]+)", 1).cast("int").alias("year"),

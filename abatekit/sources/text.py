@@ -1,10 +1,8 @@
 """Delimited text sources: raw yearly reports, CSV exports, survey tables and list files.
 
 Every reader declares its schema (all text first) and casts once; nothing is
-inferred.  Line numbers are exact and computed without collecting anything:
-each file split keeps its rows in order, so a line's number is its index
-inside the split plus the line count of the earlier splits of the same file
-(a small per-split table).
+inferred. Lines that are set aside get their true line numbers from a table with
+one row per file split, so readable lines are never shuffled to number them.
 """
 
 from __future__ import annotations
@@ -13,33 +11,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A separator that never occurs in the files, so the CSV reader returns whole lines.
-_WHOLE_LINE = "\u0001"
-
-
 def read_lines(spark: SparkSession, paths, encoding: str = "UTF-8") -> DataFrame:
-    """(file, line_number, line) for every line of the files, numbered from 1 within a file.
+    """Every line of the files, blank ones included: (file, split, place, line).
 
-    Reads through the splittable CSV source (so the encoding is honoured and big
-    files are split), then numbers lines from the split offsets.
+    ``split`` is the byte at which the line's file split starts and ``place`` grows with the
+    lines of a split; ``line_numbers`` turns them into numbers. ``encoding`` is one that ends
+    lines with the bytes of ASCII.
     """
-    schema = T.StructType([T.StructField("line", T.StringType())])
-    raw = (spark.read.schema(schema).option("sep", _WHOLE_LINE).option("quote", "\u0000")
-           .option("escape", "\u0000").option("encoding", encoding).option("header", False)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("emptyValue", "").option("nullValue", "\u0002")
-           .csv(paths)
-           .select(F.col("line"), F.col("_metadata.file_path").alias("file"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("_id")))
-    raw = raw.withColumn("line", F.coalesce("line", F.lit("")))
-    per_split = Window.partitionBy("file", "block")
-    raw = raw.withColumn("_index", F.col("_id") - F.min("_id").over(per_split))
-    counts = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (raw.join(offsets.select("file", "block", "_before"), ["file", "block"])
-            .select("file", (F.col("_before") + F.col("_index") + 1).alias("line_number"), "line"))
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.decode(F.col("value").cast("binary"), encoding).alias("line"))
+
+
+def line_numbers(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """Adds ``line_number``, from 1 in each file, to ``some`` of the ``lines`` in place of ``split`` and ``place``."""
+    splits = lines.groupBy("file", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    starts = splits.select("file", "split", (before - F.col("first") + 1).alias("shift"))
+    return (some.join(starts, ["file", "split"]).withColumn("line_number", F.col("place") + F.col("shift"))
+            .drop("split", "place", "shift"))
 
 
 def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = "\t",
@@ -51,11 +42,10 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = "\t",
     ``line_ok`` false; missing trailing fields are null; empty fields are null.
     A line with a field that does not cast to its type is a reject (with file,
     line number, the first failing column and the raw line).  Header lines (first
-    field equal to ``header_first_field``) are neither.
+    field equal to ``header_first_field``) and blank lines are neither.
     """
     n = len(schema.fields)
-    parts = F.split(F.col("line"), sep, -1)
-    fields = lines.select("file", "line_number", "line", parts.alias("_f"))
+    fields = lines.where(F.col("line").rlike(r"\S")).withColumn("_f", F.split(F.col("line"), sep, -1))
     if header_first_field is not None:
         fields = fields.where(F.get(F.col("_f"), 0) != F.lit(header_first_field))
     casts, bad = [], []
@@ -71,13 +61,11 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = "\t",
             value = text.try_cast(f.dataType)
         casts.append(value.alias(f.name))
         bad.append(F.when(text.isNotNull() & value.isNull(), F.lit(f.name)))
-    typed = fields.select("file", "line_number", "line", *casts,
-                          (F.size("_f") <= n).alias("line_ok"),
-                          F.coalesce(*bad).alias("_bad_column"))
-    rows = typed.where(F.col("_bad_column").isNull()).drop("_bad_column", "file", "line_number", "line")
-    rejects = typed.where(F.col("_bad_column").isNotNull()).select(
-        "file", "line_number", F.col("_bad_column").alias("column"), "line")
-    return rows, rejects
+    judged = fields.withColumn("_bad_column", F.coalesce(*bad))
+    rows = judged.where(F.col("_bad_column").isNull()).select(*casts, (F.size("_f") <= n).alias("line_ok"))
+    rejects = judged.where(F.col("_bad_column").isNotNull()).select(
+        "file", "split", "place", F.col("_bad_column").alias("column"), "line")
+    return rows, line_numbers(rejects, lines).select("file", "line_number", "column", "line")
 
 
 def read_report_text(spark: SparkSession, paths, schema: T.StructType,
