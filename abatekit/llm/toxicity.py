@@ -19,6 +19,7 @@ from abatekit.sources.tables import read_table
 TRIM = "\"'`“”„«»‹›‘’.,;:!?()[]{}<>*_~#$%&+-=/\\|@^…0123456789"
 QUOTES = "\"“”„«»‹›"
 STEM = range(4, 11)  # lengths of the word beginnings that can enter the lexicon
+END = "\n"  # closes a word; shorter terms enter the lexicon as whole words
 WORDS_KEPT = 400_000
 
 
@@ -32,8 +33,9 @@ class StemAutomaton:
 
     The Levenshtein automaton of one edit runs over all stems at once by walking their
     trie. Its states (sets of trie nodes with the edits spent) are made when first met
-    and then reused, so most words end after two or three steps. The first letter must
-    be right, and stems shorter than ``fuzzy_from`` letters must match exactly.
+    and then reused, so most words end after a few steps. Stems shorter than
+    ``fuzzy_from`` letters must match exactly. A stem may close with ``END``; it then
+    stands for a whole word.
     """
 
     DEAD = 0
@@ -52,7 +54,7 @@ class StemAutomaton:
                     self.deep.append(self.deep[node] + 1)
                 node = self.next[node][c]
             self.stem[node] = i
-        self.long = [False] * len(self.next)  # a stem long enough for an edit lies below
+        self.long = [any(len(s) >= fuzzy_from for s in stems)] + [False] * (len(self.next) - 1)  # a stem long enough for an edit lies below
         for i, stem in enumerate(stems):
             node = 0
             for c in stem:
@@ -69,7 +71,7 @@ class StemAutomaton:
         for node, edits in self.sets[state]:
             if char in self.next[node]:
                 reached.add((self.next[node][char], edits))
-            if node and not edits and self.long[node]:
+            if not edits and self.long[node]:
                 reached.add((node, 1))
                 for child in self.next[node].values():
                     reached.add((child, 1))
@@ -89,7 +91,7 @@ class StemAutomaton:
     def match(self, word: str) -> tuple[int, int] | None:
         """(stem, edits) of the best stem at the word's beginning, or None."""
         state, best = 1, None
-        for char in word:
+        for char in word + END:
             at = self.moves[state].get(char)
             state = self._step(state, char) if at is None else at
             if state == self.DEAD:
@@ -146,9 +148,10 @@ class ToxicityModel:
 def learn_stems(rows: DataFrame, purity: float = 0.9, support: float = 0.005) -> list[str]:
     """Word beginnings that mark toxic documents, among ``text, toxic`` rows.
 
-    A beginning counts if at least ``support`` of the toxic documents hold it and toxic
+    Words too short to have a beginning count whole. A beginning counts if at least ``support`` of the toxic documents hold it and toxic
     ones are ``purity`` of all that do. From each shortest one the stem grows while a
     longer beginning covers nearly all of its documents, so it ends where endings vary.
+    The shortest stems are also listed as whole words, which may then be misspelled.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,6 +159,7 @@ def learn_stems(rows: DataFrame, purity: float = 0.9, support: float = 0.005) ->
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = {w.strip(TRIM) for w in (text or "").lower().split()}
                 seen[toxic].update({w[:n] for w in words for n in STEM if len(w) >= n})
+                seen[toxic].update(w + END for w in words if 0 < len(w) < STEM[0])
             stems = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(stems, pa.string()), *(pa.array([c[s] for s in stems], pa.int64()) for c in seen)],
@@ -175,7 +179,7 @@ def learn_stems(rows: DataFrame, purity: float = 0.9, support: float = 0.005) ->
                          and counts[s] >= 0.9 * counts[stem]]:
             stem = max(longer, key=lambda s: (counts[s], s))
         stems.append(stem)
-    return sorted(set(stems))
+    return sorted({*stems, *(s + END for s in stems if len(s) == STEM[0] and s[-1] != END)})
 
 
 def fit_weights(seen: np.ndarray, toxic: np.ndarray, ridge: float = 1.0, steps: int = 30) -> tuple[float, ...]:

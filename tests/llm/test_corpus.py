@@ -139,6 +139,43 @@ def test_packing_is_a_partition(docs):
     assert all(b.used > c for b in bins for c in packing.CAPACITIES if c < b.capacity)
 
 
+def least_cost(lengths, capacities):
+    """Cost of the best packing, by trying every set of pieces for the bin of the first one."""
+    size = [sum(n for i, n in enumerate(lengths) if chosen >> i & 1) for chosen in range(1 << len(lengths))]
+    cost = [0.0] * len(size)
+    for left in range(1, len(size)):
+        first = left & -left
+        others = more = left ^ first
+        cost[left] = float("inf")
+        while True:
+            used = size[more | first]
+            if used <= capacities[-1]:
+                bin_cost = packing.sequence_cost(next(c for c in capacities if c >= used))
+                cost[left] = min(cost[left], bin_cost + cost[others ^ more])
+            if not more:
+                break
+            more = (more - 1) & others
+    return cost[-1]
+
+
+def test_packing_is_close_to_the_best_packing():
+    rng = random.Random(1)
+    ratios = []
+    for _ in range(60):
+        lengths = [rng.choice([rng.randint(1, 8192), rng.randint(1, 3000), rng.randint(500, 2048)]) for _ in range(rng.randint(1, 8))]
+        bins, cost = packing.best_fit(lengths, packing.CAPACITIES)
+        assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
+        ratios.append(cost / least_cost(lengths, packing.CAPACITIES))
+    assert min(ratios) > 1 - 1e-9 and max(ratios) < 1.25 and sum(ratios) / len(ratios) < 1.02
+
+
+def test_bins_open_at_the_cheapest_size():
+    sizes = (2048, 4096, 8192)
+    assert [len(b) for b in packing.best_fit([1500, 1500, 1000], sizes)[0]] == [3]  # 4096 holds all, 2048 only one or two
+    assert packing.cheapest_capacity(2000, sizes, Counter(), 0) == 2048
+    assert packing.best_fit([], sizes) == ([], 0)
+
+
 def test_archives_round_trip(spark, tmp_path):
     same = "<p>" + words(400, 20) + "</p>"
     pages = [(1, "http://a/\n", same), (2, None, same), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (9, "u", same)]
@@ -211,11 +248,20 @@ def test_votes_learn_from_agreement():
 
 
 def test_stems_with_one_edit():
-    automaton = toxicity.StemAutomaton(["grumpf", "zonk"])  # made-up insults
-    assert automaton.match("grumpfig") == (0, 0) and automaton.match("zonks") == (1, 0)
-    for misspelled in ("grunpf", "grumf", "grummpf", "gruumpfs"):
+    automaton = toxicity.StemAutomaton(["grumpf", "zonk", "zonk" + toxicity.END, "bif" + toxicity.END])  # made-up insults
+    assert automaton.match("grumpfig") == (0, 0) and automaton.match("zonks") == (1, 0) and automaton.match("bif") == (3, 0)
+    for misspelled in ("grunpf", "grumf", "grummpf", "gruumpfs", "rumpf", "krumpf", "ggrumpf", "grump"):
         assert automaton.match(misspelled) == (0, 1)
-    assert automaton.match("rumpf") is automaton.match("zohk") is automaton.match("gruxyf") is None
+    for misspelled in ("zohk", "onk", "bonk", "zonnk"):
+        assert automaton.match(misspelled) == (2, 1)
+    for other in ("gruxyf", "umpf", "zohks", "bifs", "baf", "if", "", "b"):
+        assert automaton.match(other) is None
+
+
+def test_short_terms_enter_the_lexicon_whole(spark):
+    texts = [("you bif!", 1), ("a bif, zonk", 1), ("bif", 1), ("zonk zonker", 1), ("zonk", 1), ("bifocal a you", 0), (None, 0), ("", 0)]  # made up
+    stems = toxicity.learn_stems(spark.createDataFrame(texts, "text string, toxic int"), support=0.5)
+    assert stems == ["bif" + toxicity.END, "zonk", "zonk" + toxicity.END]
 
 
 def test_toxicity_on_held_out_rows(spark, data_dir):
