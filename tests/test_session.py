@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from abatekit.plans.inputs import materialize
 from abatekit.session import work_dir
 
 
@@ -29,3 +30,9 @@ def test_cluster_uses_its_shared_folder():
 
 def test_local_session_gets_a_folder():
     assert work_dir(stand_in("local[2]", {}))
+
+
+def test_packed_tables_are_not_taken_for_small_ones(spark):
+    stored = materialize(spark.range(200_000).selectExpr("id", "repeat('same ', 50) AS text"))
+    plan = spark.range(10**9).join(stored, "id")._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" not in plan
