@@ -118,10 +118,12 @@ def near_links(prints: DataFrame, distance: int = 2) -> DataFrame:
     be the home of a fingerprint within ``distance`` bits; pairs are compared per anchor.
     Copies of this count grow with the number of fingerprints only (about 60 visits each
     at two bits), and the 2^24 anchors keep the homes apart. ``prints`` holds distinct ``bits``.
+    Both sides are sorted to meet: Spark takes the visits for as few as the fingerprints, and
+    would send them all through the driver.
     """
     homes = _at_anchors(prints, 0).withColumnRenamed("bits", "a")
     visits = _at_anchors(prints, distance).withColumnRenamed("bits", "b")
-    return (homes.join(visits, "anchor")
+    return (homes.join(visits.hint("merge"), "anchor")
             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
             .select("a", "b"))
 

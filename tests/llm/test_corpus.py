@@ -73,6 +73,12 @@ def test_near_links_are_complete(spark):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_visits_are_not_sent_through_the_driver(spark):
+    prints = spark.createDataFrame([(1,), (3,)], "bits long")
+    plan = simhash.near_links(prints)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_of_odd_texts(docs):
     got = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()}
     assert got[1] == 0 and got[3] == got[4] == got[5] == 3
