@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from abatekit.functions.codes import round_half_up
 from abatekit.operators.donors import treatment_donors
+from abatekit.operators.flows import QUANTITY_COLUMNS, quantities_in_kg
 
 
 def test_rounding_keeps_large_values(spark):
@@ -17,3 +18,12 @@ def test_rounding_keeps_large_values(spark):
 def test_class_text_beyond_integers_is_no_class(spark, data_dir):
     streams = spark.read.parquet(str(data_dir / "sf0.001" / "waste_streams.parquet"))
     treatment_donors(streams.withColumn("s1_concentration", F.lit("1e30"))).write.format("noop").mode("overwrite").save()
+
+
+def test_reports_become_quantities_without_arrays(spark):
+    values = {c: 0.0 for c in QUANTITY_COLUMNS} | {"onsite_energy": 2.0, "onsite_land": None}
+    kinds = ", ".join(f"{c} double" for c in values)
+    reports = spark.createDataFrame([("1", "Grams", *values.values())], f"report_id string, unit string, {kinds}")
+    found = quantities_in_kg(reports)
+    assert {tuple(r) for r in found.collect()} == {("1", "onsite_energy", 0.002), ("1", "onsite_land", None)}
+    assert "Generate" not in found._jdf.queryExecution().sparkPlan().toString()
