@@ -112,7 +112,7 @@ def _pairs(shared: DataFrame, similarity: float) -> DataFrame:
         "own.doc_id", "own.line", F.col("first.doc_id").alias("keep_doc_id"), F.col("first.line").alias("keep_line")).distinct()
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, every_match: bool = True) -> DataFrame:
     """Find every line that is similar to an earlier one (by ``doc_id``, then position).
 
     Lines are sets of ``shingle``-word tokens; lines count as repeated at a Jaccard
@@ -121,12 +121,15 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5) -
     occurrence, so a line that stands in a third of all documents meets nothing in bulk.
     The others go through an exact set-similarity join: tokens in order of rarity, only
     the rarest ones (the prefix) looked up, pairs cut by length and by position, and the
-    rest verified on all tokens. One match is enough, so each line is first compared with
-    the first line of each of its tokens; only lines that differ from all of these meet
-    every earlier line. So the near copies of one line don't all meet each other.
-
-    Returns one row per repeated line: ``doc_id, line`` (from 0), ``keep_doc_id,
-    keep_line`` (an earlier match, which may itself repeat another) and ``similarity``.
+    rest verified on all tokens.
+
+    Returns ``doc_id, line`` (from 0), ``keep_doc_id, keep_line`` (an earlier match, which may
+    itself repeat another) and ``similarity``: one row for each later occurrence of an equal
+    line, with the earliest one, and one for each two different lines that are similar, at
+    their earliest occurrences. Without ``every_match`` a line has one of its matches only.
+    Each is then first compared with the first line of each of its tokens; only lines that
+    differ from all of these meet every earlier line, which spares near copies of one line
+    from all meeting each other.
     Lines without words never count as repeated, nor do lines of rows with a null
     ``doc_id`` or text. Rows that repeat a ``doc_id`` count as one document.
     """
@@ -141,7 +144,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5) -
         .groupBy("k1", "k2", "n", "prefix")
         .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max(F.struct("doc_id", "line")).alias("last"))
         .select("first.*", "k1", "k2", "n", "prefix", (F.col("first") != F.col("last")).alias("copied")))
-    return _copies(lines, distinct).unionByName(_near_lines(docs, distinct, similarity, shingle))
+    return _copies(lines, distinct).unionByName(_near_lines(docs, distinct, similarity, shingle, every_match))
 
 
 def _copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -152,18 +155,24 @@ def _copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
             .select(*LINE, *KEPT, F.lit(1.0).alias("similarity")).distinct())
 
 
-def _near_lines(docs: DataFrame, distinct: DataFrame, similarity: float, shingle: int) -> DataFrame:
-    """The lines that are similar to an earlier, different one, each with one match."""
+def _near_lines(docs: DataFrame, distinct: DataFrame, similarity: float, shingle: int, every_match: bool) -> DataFrame:
+    """The lines that are similar to an earlier, different one, each with every match or with one."""
     shared = materialize(_shared_tokens(distinct))
     sets = _token_sets(docs, shared.select("own.doc_id", "own.line").distinct(), shingle)
+    if every_match:
+        return _similar(_pairs(_met(shared.select("token", "own"), shared), similarity), sets, similarity)
     settled = materialize(_one_match(_similar(_pairs(shared, similarity), sets, similarity)))
     # A token of two lines has been tried already.
     open_ = shared.where("lines > 2").join(settled, [F.col("own.doc_id") == settled["doc_id"], F.col("own.line") == settled["line"]], "left_anti")
-    met = open_.select("token", "own", F.col("first").alias("tried")).join(
-        shared.where("lines > 2").select("token", F.col("own").alias("first")), "token").where("first != tried")
+    met = _met(open_.select("token", "own", F.col("first").alias("tried")), shared.where("lines > 2")).where("first != tried")
     return settled.unionByName(_one_match(_similar(_pairs(met, similarity), sets, similarity)))
 
 
+def _met(later: DataFrame, shared: DataFrame) -> DataFrame:
+    """``later`` lines with all lines (``first``) that have one of their tokens."""
+    return later.join(shared.select("token", F.col("own").alias("first")), "token")
+
+
 def _one_match(pairs: DataFrame) -> DataFrame:
     """The earliest of the matches found for each line."""
     return pairs.groupBy(*LINE).agg(F.min(F.struct(*KEPT, "similarity")).alias("m")).select(*LINE, "m.*")
@@ -206,7 +215,7 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: in
 
     ``n_chars``, where there is such a column, is set anew for texts that change.
     """
-    gone = (repeated_lines(docs, similarity, shingle).groupBy(F.col("doc_id").alias("gone_from"))
+    gone = (repeated_lines(docs, similarity, shingle, every_match=False).groupBy(F.col("doc_id").alias("gone_from"))
             .agg(F.collect_set("line").alias("gone_lines")))
     joined = docs.join(gone, docs["doc_id"] == gone["gone_from"], "left")
     lines = F.split(docs["text"], "\n")
@@ -221,5 +230,5 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: in
 
 
 def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of ``documents`` that repeats an earlier one."""
+    """Every line of ``documents`` that repeats an earlier one, with all that it is similar to."""
     return repeated_lines(read_table(spark, root, "documents"))

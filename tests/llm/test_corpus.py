@@ -110,6 +110,14 @@ def test_repeated_lines(spark, docs):
     assert kept[20].text == "\n".join(lines) and kept[3].text is None
 
 
+def test_a_line_is_linked_to_all_similar_lines(spark):
+    base = words(40, 15).split()
+    near = [" ".join([*base[:-1], f"end{i}"]) for i in range(4)]
+    docs = spark.createDataFrame([*enumerate(near), (4, near[2])], "doc_id long, text string")
+    found = {(r.doc_id, r.keep_doc_id) for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {(i, k) for i in range(4) for k in range(i)} | {(4, 2)}
+
+
 def test_repeated_lines_of_few_words_or_other_spacing(spark):
     long = words(12, 14)
     texts = ["Home\nHome page\n" + long, "Home\n\n \nhome\n Home\tpage\r", long.replace(" ", "\t"), long.replace(" ", "\u00a0 "), "page Home"]
