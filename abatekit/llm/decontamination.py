@@ -58,24 +58,63 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.n
         yield ids, texts
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every feature, counted over all documents."""
+def pair_counts(texts: list[np.ndarray], counts: np.ndarray) -> None:
+    """Add to ``counts`` how often two features share a passage: 2 for two places, 1 for a place with itself.
+
+    ``counts`` is the flat square matrix of all features. Each pair of places is counted in one
+    order only, so half the sum of the matrix and its transpose has the true numbers. Words of one
+    stretch of ``STRIDE`` words share two passages, or one where a text begins; words of
+    successive stretches share one.
+    """
+    flat = np.concatenate(texts) & FEATURES - 1
+    stretch = np.concatenate([np.arange(len(t)) // STRIDE for t in texts])
+    text = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    place = text * (max(map(len, texts)) // STRIDE + 3) + stretch  # stretches of different texts never follow each other
+    for apart in range(min(PASSAGE, len(flat))):
+        end = len(flat) - apart
+        pair = flat[apart:] * FEATURES + flat[:end]
+        steps = place[apart:] - place[:end]
+        for shared in (steps <= 1, (steps == 0) & (stretch[:end] > 0)):
+            np.add.at(counts, pair[shared], 2 if apart else 1)
+
+
+def word_statistics(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse document frequency of every feature, and how often two features share a passage.
+
+    Both are counted over all documents in one pass. A task's counts have a fixed size and
+    are added up in bands of the matrix, so what is shuffled grows with the cores alone.
+    """
+    bands, kind = 64, "band int, counts binary"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(FEATURES + 1, np.int64)  # the last counts documents
+        held = np.zeros(FEATURES + 1, np.int64)  # the last counts documents
+        pairs = np.zeros(FEATURES * FEATURES, np.int64)
         for _, texts in _groups(batches):
+            pair_counts(texts, pairs)
             for words in texts:
                 seen = np.zeros(FEATURES, bool)
                 seen[words & FEATURES - 1] = True
-                counts[:-1] += seen
-                counts[-1] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(counts)], ["feature", "n"])
+                held[:-1] += seen
+                held[-1] += 1
+        for band, counts in enumerate([*np.split(pairs, bands), held]):
+            yield pa.RecordBatch.from_arrays([pa.array([band], pa.int32()), pa.array([counts.tobytes()])], ["band", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
+        return pa.table({"band": table["band"][:1], "counts": pa.array([total.tobytes()])})
 
-    rows = (docs.select("doc_id", "text").mapInArrow(run, "feature long, n long")
-            .groupBy("feature").agg(F.sum("n").alias("n")).collect())
-    counts = np.zeros(FEATURES + 1)
-    for r in rows:
-        counts[r.feature] = r.n
-    return np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.1
+    tasks = max(FIT_TASKS, 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    rows = (docs.select("doc_id", "text").coalesce(tasks).mapInArrow(run, kind).groupBy("band").applyInArrow(add, kind).collect())
+    counted = {r.band: np.frombuffer(r.counts, np.int64) for r in rows}
+    held = counted.get(bands, np.zeros(FEATURES + 1))
+    size = FEATURES * FEATURES // bands
+    pairs = np.concatenate([counted.get(b, np.zeros(size)) for b in range(bands)]).reshape(FEATURES, FEATURES)
+    return np.log((held[-1] + 1) / (held[:-1] + 1)) + 0.1, (pairs + pairs.T) / 2
+
+
+def inverse_frequencies(docs: DataFrame) -> np.ndarray:
+    """Inverse document frequency of every feature, counted over all documents."""
+    return word_statistics(docs)[0]
 
 
 def passage_sums(texts: list[np.ndarray], table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,31 +152,22 @@ def spread_back(texts: list[np.ndarray], sums: np.ndarray, text: np.ndarray) ->
     return out
 
 
-def latent_space(docs: DataFrame, inverse: np.ndarray, share: float = 1.0, rank: int = 96, rounds: int = 2) -> np.ndarray:
+def latent_space(docs: DataFrame, inverse: np.ndarray) -> np.ndarray:
+    """Word table of the latent space of all passages of ``docs``."""
+    return fitted_space(word_statistics(docs)[1], inverse)
+
+
+def fitted_space(shared: np.ndarray, inverse: np.ndarray, rank: int = 96, rounds: int = 2) -> np.ndarray:
     """Word table of the latent space: randomised SVD of the TF-IDF matrix of passages.
 
-    The matrix has the passages of a ``share`` of the documents, chosen by a hash of their
-    ids, and stays spread over ``FIT_TASKS`` tasks. Each round multiplies a thin random
-    block by it and by its transpose, task by task; the thin products are added up on the
-    driver. Directions are scaled to equal weight, which keeps words that everything
-    shares from making all passages alike.
+    ``shared`` counts how often two features share a passage, which is the product of the
+    matrix and its transpose before weighting. Each round multiplies a thin random block by
+    it. Directions are scaled to equal weight, which keeps words that everything shares from
+    making all passages alike.
     """
-    chosen = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20))
-    fitted = materialize(docs.where(chosen).select("doc_id", "text").repartition(FIT_TASKS))
-    basis = np.random.default_rng(11).standard_normal((FEATURES, rank)).astype(np.float32)
+    basis = np.random.default_rng(11).standard_normal((FEATURES, rank))
     for _ in range(rounds):
-        weighted = (basis * inverse[:, None]).astype(np.float32)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            product = np.zeros((FEATURES, rank))
-            for _, texts in _groups(batches):
-                sums, text, _ = passage_sums(texts, weighted)
-                product += spread_back(texts, sums, text)
-            yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()])], ["product"])
-
-        parts = fitted.coalesce(FIT_TASKS).mapInArrow(run, "product binary").collect()
-        product = sum((np.frombuffer(p.product).reshape(FEATURES, rank) for p in parts), np.zeros((FEATURES, rank)))
-        basis, scale = np.linalg.qr(product * inverse[:, None])
+        basis, scale = np.linalg.qr(shared @ (basis * inverse[:, None]) * inverse[:, None])
     left, values, _ = np.linalg.svd(scale)
     scaled = basis @ left / np.sqrt(np.maximum(values, max(values[0], 1e-30) * 1e-9))
     return (scaled * inverse[:, None]).astype(np.float32)
@@ -241,8 +271,7 @@ def _windows(rare: RareWords, texts: list[np.ndarray], alike: np.ndarray) -> Ite
     yield from zip(*(x.tolist() for x in (text, item, passage, np.maximum(first - size, 0), first + PASSAGE + size)))
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, coverage: float = 0.8,
-          fitted_documents: int = 20_000) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, coverage: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item, word for word or paraphrased.
 
     Every passage of every document is compared with all items in the latent space. For
@@ -251,8 +280,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, coverage:
     cover ``coverage`` of the item and of its answer. So an item is also found where other
     text outweighs it. Items of fewer than ``SHORT`` words must stand together. The benchmark
     is the query set: it is held by each task, and the corpus is read in place. The latent
-    space is fitted on about ``fitted_documents`` documents; word frequencies and the search
-    cover all.
+    space, the word frequencies and the search cover all documents.
 
     Returns ``doc_id, item_id, coverage, cosine``, one row per document row and item found.
     Null and empty texts hold nothing; repeated rows are found each; without documents or
@@ -263,8 +291,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, coverage:
     items = read_items(benchmark)
     if not items:
         return docs.sparkSession.createDataFrame([], kind)
-    inverse = inverse_frequencies(docs)
-    table = latent_space(docs, inverse, min(1.0, fitted_documents / max(docs.count(), 1)))
+    inverse, together = word_statistics(docs)
+    table = fitted_space(together, inverse)
     queries, _, owner, _ = _query_passages(items, table)
     known = [(key, _places(words), len(words), _places(answer), len(answer)) for key, words, answer in items]
     shared = docs.sparkSession.sparkContext.broadcast((table, queries, owner, known, RareWords(items, inverse, coverage)))
