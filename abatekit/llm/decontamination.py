@@ -104,8 +104,9 @@ def word_statistics(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         return pa.table({"band": table["band"][:1], "counts": pa.array([total.tobytes()])})
 
     tasks = max(FIT_TASKS, 4 * docs.sparkSession.sparkContext.defaultParallelism)
-    rows = (docs.select("doc_id", "text").coalesce(tasks).mapInArrow(run, kind).groupBy("band").applyInArrow(add, kind).collect())
-    counted = {r.band: np.frombuffer(r.counts, np.int64) for r in rows}
+    # As rows, the matrix would stand several times in the memory of Spark's driver.
+    sums = docs.select("doc_id", "text").coalesce(tasks).mapInArrow(run, kind).groupBy("band").applyInArrow(add, kind).toArrow()
+    counted = {band.as_py(): np.frombuffer(counts.as_buffer(), np.int64) for band, counts in zip(sums["band"], sums["counts"])}
     held = counted.get(bands, np.zeros(FEATURES + 1))
     size = FEATURES * FEATURES // bands
     pairs = np.concatenate([counted.get(b, np.zeros(size)) for b in range(bands)]).reshape(FEATURES, FEATURES)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,11 +52,6 @@ def _lines(docs: DataFrame) -> DataFrame:
         "doc_id", "line", F.xxhash64("content").alias("k1"), F.xxhash64(F.lit(1), "content").alias("k2"), "content")
 
 
-def _constant(values: Iterable[int]) -> Column:
-    """An array of numbers that every task gets as one constant."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
-
-
 def _rarity(lines: DataFrame, shingle: int) -> Column:
     """Array of the logarithmic frequency of each bucket of tokens, counted over all lines.
 
@@ -69,8 +63,8 @@ def _rarity(lines: DataFrame, shingle: int) -> Column:
     counted = (started.select(_bucket(_token(F.col("words"), F.col("i"), shingle)).alias("b"))
                .groupBy("b").agg(F.count(F.lit(1)).alias("n")))
     known = {r.b: r.n for r in counted.collect()}  # a row for each bucket at most
-    levels = (min(1023, int(16 * math.log2(known.get(b, 0) + 1))) << 53 for b in range(BUCKETS))
-    return _constant(levels)
+    levels = (min(1023, int(16 * math.log2(known.get(b, 0) + 1))) for b in range(BUCKETS))
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
 
 def _bucket(token: Column) -> Column:
@@ -79,8 +73,8 @@ def _bucket(token: Column) -> Column:
 
 def _ranked(tokens: Column, levels: Column) -> Column:
     """Tokens sorted from rare to frequent: the level in the high bits, then the hash."""
-    return F.sort_array(F.transform(tokens, lambda t: F.coalesce(
-        F.get(levels, _bucket(t).cast("int")), F.lit(0).cast("long")).bitwiseOR(F.shiftrightunsigned(t, 11))))
+    return F.sort_array(F.transform(tokens, lambda t: F.shiftleft(
+        F.get(levels, _bucket(t).cast("int")), 53).bitwiseOR(F.shiftrightunsigned(t, 11))))
 
 
 def _shared_tokens(distinct: DataFrame) -> DataFrame:
@@ -202,12 +196,15 @@ def _may_hold(wanted: DataFrame, key: Column) -> Column:
     """Condition that holds for rows whose ``key`` is in ``wanted`` and for few others, which then need no shuffle.
 
     It looks up one of 64 flags in each bucket. Like the levels of rarity, the flags have a
-    fixed size, whatever the corpus; the more keys are wanted, the more others pass too.
+    fixed size, whatever the corpus; the more keys are wanted, the more others pass too. They
+    are a subquery, since Spark's driver writes out constants anew with each text of a plan.
     """
     at = _bucket(key).cast("int")
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key, 58).cast("int"))
-    held = {r.b: r.flags for r in wanted.groupBy(at.alias("b")).agg(F.bit_or(flag).alias("flags")).collect()}
-    return F.get(_constant(held.get(b, 0) for b in range(BUCKETS)), at).bitwiseAND(flag) != 0
+    none = wanted.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("b"), F.lit(0).cast("long").alias("flags"))
+    held = materialize(wanted.select(at.alias("b"), flag.alias("flags")).unionByName(none).groupBy("b").agg(F.bit_or("flags").alias("flags")))
+    flags = held.agg(F.sort_array(F.collect_list(F.struct("b", "flags"))).alias("all")).select("all.flags").scalar()
+    return F.get(flags, at).bitwiseAND(flag) != 0
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5) -> DataFrame:

@@ -118,6 +118,13 @@ def test_a_line_is_linked_to_all_similar_lines(spark):
     assert found == {(i, k) for i in range(4) for k in range(i)} | {(4, 2)}
 
 
+def test_wanted_lines_do_not_swell_the_plan(spark):
+    wanted, others = spark.range(5000).selectExpr("xxhash64(id) AS key"), spark.range(100_000).selectExpr("xxhash64(id) AS key")
+    found = others.where(line_dedup._may_hold(wanted, F.col("key")))
+    assert found.join(wanted, "key").count() == 5000 and found.count() < 10_000
+    assert len(found._jdf.queryExecution().toString()) < 100_000
+
+
 def test_repeated_lines_of_few_words_or_other_spacing(spark):
     long = words(12, 14)
     texts = ["Home\nHome page\n" + long, "Home\n\n \nhome\n Home\tpage\r", long.replace(" ", "\t"), long.replace(" ", "\u00a0 "), "page Home"]
