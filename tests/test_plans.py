@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from abatekit.operators import units
 from abatekit.plans import costs, stages
+from abatekit.plans.inputs import Inputs
 
 
 def _plan(df) -> str:
@@ -30,3 +32,16 @@ def test_subset_statistics_are_the_only_python_step_of_recycling_donors(spark, d
 def test_report_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(stages.method_slot_rows(spark, str(data_dir / "sf0.001")))
     assert "onsite_release_01" not in plan
+
+
+def test_waste_pairs_are_written_by_year_before_they_are_binned(spark, data_dir):
+    files = stages.treatment_waste_feed(spark, str(data_dir / "sf0.001")).inputFiles()
+    assert files and all("/year=" in f for f in files)
+
+
+def test_units_of_one_kind_equal_those_of_the_whole_table(spark, data_dir):
+    t = Inputs(spark, str(data_dir / "sf0.001"))
+    whole = units.build_units(t.waste_streams, t.release_reports, t.chemical_uses, t.method_crosswalk)
+    parts = units.treatment_units(t.waste_streams, t.chemical_uses, t.method_crosswalk).unionByName(
+        units.slot_units(t.release_reports, t.chemical_uses, t.method_crosswalk))
+    assert whole.count() and whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
