@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from abatekit.operators import units
+from abatekit.operators import impute, units
 from abatekit.plans import costs, stages
 from abatekit.plans.inputs import Inputs
 
@@ -45,3 +45,9 @@ def test_units_of_one_kind_equal_those_of_the_whole_table(spark, data_dir):
     parts = units.treatment_units(t.waste_streams, t.chemical_uses, t.method_crosswalk).unionByName(
         units.slot_units(t.release_reports, t.chemical_uses, t.method_crosswalk))
     assert whole.count() and whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
+
+
+def test_fills_build_only_the_units_that_they_read(spark, data_dir):
+    shared = stages.ImputationInputs(spark, str(data_dir / "sf0.001"))
+    assert shared.slot.columns == impute.SLOT_COLUMNS and shared.recycling_phase().count()
+    assert spark.read.parquet(*shared.slot.inputFiles()).where("activity = 'Treatment'").isEmpty()
