@@ -35,3 +35,18 @@ def test_archive_lines_come_in_batches(spark, tmp_path):
         z.writestr("US_2b_2001.txt", "")
     lines = archives.scan_zip_members(spark, f"{tmp_path}/*.zip", batch_lines=10).collect()
     assert sorted((r.kind, r.year, r.line_number, r.line) for r in lines) == [("1a", 1999, i + 1, str(i)) for i in range(25)]
+
+
+def test_lines_are_numbered_where_they_are(spark, tmp_path, capfd):
+    from abatekit.sources.text import line_numbers, read_lines
+
+    (tmp_path / "a.txt").write_text("one\ntwo\n\nfour\n")
+    lines = read_lines(spark, f"{tmp_path}/*.txt")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files of many gigabytes
+    try:
+        got = line_numbers(lines, lines)
+        got.explain()
+        assert {(r.line_number, r.line) for r in got.collect()} == {(1, "one"), (2, "two"), (3, ""), (4, "four")}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capfd.readouterr().out
